@@ -7,11 +7,12 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ._util import col_of
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(names: pd.Series) -> pd.Series:
     return names.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
 
