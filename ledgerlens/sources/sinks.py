@@ -38,7 +38,10 @@ def append_new(
 
 
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
-    """Header CSV with ISO dates and empty fields for null.
+    """Header CSV with ISO dates and empty fields for null; text is kept as is.
+
+    Spark's writer trims surrounding spaces by default, which would alter padded
+    names, so trimming is switched off.
 
     ``single_file`` writes one part file (for small extracts); a sorted DataFrame
     keeps its order across part files, which Spark names in order.
@@ -51,5 +54,7 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
