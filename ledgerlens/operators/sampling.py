@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..schema import DEFAULT_OPENING_BALANCE, LEDGER_COLUMNS, MONEY, ledger_order
+from ..schema import DEFAULT_OPENING_BALANCE, LEDGER_COLUMNS, LEDGER_ORDER_SQL, MONEY, ledger_order
 from ._scope import ACCOUNT, scope_window
 
 
@@ -23,14 +23,13 @@ def ledger_head(df: DataFrame, n: int = 200, by: Sequence[str] = ACCOUNT) -> Dat
     partition before the shuffle, so a busy account sends at most ``n`` rows per
     map task.
     """
-    w = scope_window(by).orderBy(*ledger_order())
+    w = scope_window(by).orderBy(*ledger_order(present=df.columns))
     return df.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= n)
 
 
-LEDGER_HEAD_SQL = """
+LEDGER_HEAD_SQL = f"""
 SELECT * EXCLUDE (batch_id, loaded_at) FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY posted_date, txn_id NULLS FIRST, batch_id NULLS FIRST,
-                               balance_after NULLS FIRST) AS position
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {LEDGER_ORDER_SQL}) AS position
   FROM txn_ledger) WHERE position <= 200
 """
 

@@ -61,9 +61,9 @@ def write_ledger_csv(spark: SparkSession, tables_dir: str, sample_rows: int = 20
     """
     out = out_dir or job_dir(spark, "ledger_csv")
     ledger = read_ledger(spark, tables_dir)
-    write_csv(ledger.orderBy(*ledger_order()).select(*LEDGER_COLUMNS), f"{out}/full")
-    head = ledger.orderBy(*ledger_order()).limit(sample_rows)
-    w = sampling.scope_window(()).orderBy(*ledger_order())
+    write_csv(ledger.orderBy(*ledger_order(present=ledger.columns)).select(*LEDGER_COLUMNS), f"{out}/full")
+    head = ledger.orderBy(*ledger_order(present=ledger.columns)).limit(sample_rows)
+    w = sampling.scope_window(()).orderBy(*ledger_order(present=ledger.columns))
     sample = head.withColumn("position", F.row_number().over(w).cast("int")).select(*LEDGER_COLUMNS, "position")
     write_csv(sample.orderBy("position").drop("position"), f"{out}/sample", single_file=True)
     return sample

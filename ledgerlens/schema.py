@@ -99,33 +99,37 @@ DEFAULT_OPENING_BALANCE = "2500.00"
 """Opening balance used when an account has none on record."""
 
 
-def ledger_order(*, descending: bool = False) -> list[Column]:
-    """Sort keys of the ledger order within an account.
+ORDER_KEYS = ["posted_date", "txn_id", "batch_id", "balance_after"]
+"""The ledger order within an account: posting day, id, batch, reported balance."""
 
-    Rows are ordered by posting day, then transaction id, then delivery batch, then
-    reported balance with nulls first. Rows equal in all four are copies, so any
-    order among them gives the same results.
+TIE_BREAK_COLUMNS = [c for c in LEDGER_COLUMNS if c not in ORDER_KEYS] + ["loaded_at"]
+"""Columns that settle ties of the ledger order, so every engine numbers rows alike.
+
+Rows equal in the four order keys are interchangeable copies; ordering them by
+their remaining columns makes positions repeatable without changing any total.
+"""
+
+LEDGER_ORDER_SQL = ", ".join(f"{c} NULLS FIRST" for c in ORDER_KEYS + TIE_BREAK_COLUMNS)
+"""The ledger order as SQL ``ORDER BY`` text."""
+
+LEDGER_ORDER_DESC_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in ORDER_KEYS + TIE_BREAK_COLUMNS)
+
+
+def ledger_order(*, descending: bool = False, present: list[str] | None = None) -> list[Column]:
+    """Sort keys of the ledger order within an account (nulls sort first).
+
+    ``present`` limits the tie-break columns to those a DataFrame has.
     """
+    cols = ORDER_KEYS + [c for c in TIE_BREAK_COLUMNS if present is None or c in present]
     if descending:
-        return [
-            F.col("posted_date").desc(),
-            F.col("txn_id").desc_nulls_last(),
-            F.col("batch_id").desc_nulls_last(),
-            F.col("balance_after").desc_nulls_last(),
-        ]
-    return [
-        F.col("posted_date").asc(),
-        F.col("txn_id").asc_nulls_first(),
-        F.col("batch_id").asc_nulls_first(),
-        F.col("balance_after").asc_nulls_first(),
-    ]
+        return [F.col(c).desc_nulls_last() for c in cols]
+    return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def ledger_order_key() -> Column:
+def ledger_order_key(present: list[str] | None = None) -> Column:
     """A struct whose natural ordering is the ledger order (nulls sort first)."""
-    return F.struct(
-        F.col("posted_date"), F.col("txn_id"), F.col("batch_id"), F.col("balance_after")
-    )
+    cols = ORDER_KEYS + [c for c in TIE_BREAK_COLUMNS if present is None or c in present]
+    return F.struct(*[F.col(c) for c in cols])
 
 
 def conform_ledger(df, *, keep_delivery: bool = True):
