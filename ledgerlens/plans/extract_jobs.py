@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features, sampling
-from ..schema import DELIVERY_COLUMNS, LEDGER_COLUMNS, ledger_order
+from ..schema import DELIVERY_COLUMNS, LEDGER_COLUMNS, LEDGER_ORDER_SQL, ledger_order
 from ..session import job_dir
 from ..sources.sinks import write_csv
 from ..sources.tables import read_ledger
@@ -87,3 +87,16 @@ def two_month_extract(spark: SparkSession, tables_dir: str, seed: int = SAMPLE_S
     extract = sampling.two_month_extract(read_ledger(spark, tables_dir), EXTRACT_AS_OF, seed=seed)
     write_csv(extract.orderBy("user_id", "posted_date", "txn_id", "copy"), out)
     return spark.read.schema(extract.schema).option("header", True).csv(out)
+
+
+WRITE_LEDGER_CSV_SQL = f"""
+SELECT * EXCLUDE (batch_id, loaded_at) FROM (
+  SELECT *, row_number() OVER (ORDER BY {LEDGER_ORDER_SQL}) AS position FROM txn_ledger) WHERE position <= 200
+"""
+
+EXPORT_VIEW_CSV_SQL = (
+    "SELECT txn_id, posted_date, user_id, merchant_name, category, amount, currency, spend_necessity, "
+    "monthly_net_amount, category_month_share FROM ("
+    + features.ENRICH_LEDGER_SQL
+    + ") WHERE posted_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31' AND currency = 'EUR'"
+)

@@ -112,3 +112,8 @@ def test_enrich_matches_sql(spark, tables_dir_01, tmp_path):
     from ledgerlens.operators.features import ENRICH_LEDGER_SQL
 
     assert_same_rows(J.enrich_ledger(spark, tables_dir_01, out_dir=str(tmp_path / "e")), tables_dir_01, ENRICH_LEDGER_SQL)
+
+
+def test_write_ledger_csv_and_export_match_sql(spark, tables_dir_01, tmp_path):
+    assert_same_rows(J.write_ledger_csv(spark, tables_dir_01, out_dir=str(tmp_path / "w")), tables_dir_01, J.WRITE_LEDGER_CSV_SQL)
+    assert_same_rows(J.export_view_csv(spark, tables_dir_01, out_dir=str(tmp_path / "x")), tables_dir_01, J.EXPORT_VIEW_CSV_SQL)
