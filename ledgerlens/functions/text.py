@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ._util import col_of
 
-
-@F.pandas_udf(T.StringType())
-def _nfc(names: pd.Series) -> pd.Series:
-    return names.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
+NFC_CLASS = "com.ibm.icu.text.Normalizer"
+"""ICU, which Spark ships for its collations, provides the NFC composition."""
 
 
 def nfc(c) -> Column:
-    """Unicode NFC normal form (composed accents).
+    """Unicode NFC normal form (composed accents), evaluated in the JVM.
 
-    Spark has no built-in Unicode normaliser, so this is an Arrow-batched pandas
-    UDF; pure-ASCII text, the common case, bypasses it.
+    Spark SQL has no normaliser of its own, so this calls ICU's static
+    ``Normalizer.compose(text, false)`` through ``reflect``. Pure-ASCII text, the
+    common case, is already in NFC and is returned as is.
     """
     x = col_of(c)
-    return F.when(x.rlike("^[\\x00-\\x7F]*$"), x).otherwise(_nfc(x))
+    composed = F.reflect(F.lit(NFC_CLASS), F.lit("compose"), x, F.lit(False))
+    return F.when(x.isNull() | x.rlike("^[\\x00-\\x7F]*$"), x).otherwise(composed)
 
 
 def merchant_key(c) -> Column:
