@@ -10,17 +10,14 @@ results are keyed by posting day or month and all of them stay correct.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions import dates
 from ..operators._scope import ledger_chunks, ordered_running
 from ..schema import DELIVERED_SCHEMA, DELIVERY_COLUMNS, LEDGER_COLUMNS, MONEY, MONEY_SUM, ledger_order
+from ..sources.sinks import read_if_exists
 
 DEFAULT_FILES_PER_TRIGGER = 64
 """Delivery files taken per micro-batch (one file per batch in a daily feed)."""
@@ -192,79 +189,81 @@ def running_balance(
     return latest_changes(spark, rev_dir, ["user_id", "position"], ["txn_id", "posted_date", "amount", "running_balance"])
 
 
-ALERT_STATE = T.StructType(
-    [
-        T.StructField("n", T.LongType()),
-        T.StructField("mean", T.DoubleType()),
-        T.StructField("m2", T.DoubleType()),
-        T.StructField("lo", T.LongType()),
-        T.StructField("hi", T.LongType()),
-    ]
-)
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("txn_id", T.StringType()),
-        T.StructField("merchant_name", T.StringType()),
-        T.StructField("loaded_at", T.TimestampNTZType()),
-        T.StructField("abs_cents", T.LongType()),
-        T.StructField("z_score", T.DoubleType()),
-    ]
-)
-
-
-def _alert_fn(threshold: float):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n, mean, m2, lo, hi = state.get if state.exists else (0, 0.0, 0.0, None, None)
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["loaded_at", "txn_id"], kind="mergesort")
-        out = []
-        # Lines loaded at the same instant are each other's history, so a whole
-        # group of equal load times joins the statistics before any is scored.
-        for _, same in pdf.groupby("loaded_at", sort=True):
-            for c in same["abs_cents"].astype("int64"):
-                n += 1
-                x = float(c)
-                d = x - mean
-                mean += d / n
-                m2 += d * (x - mean)
-                lo = c if lo is None else min(lo, c)
-                hi = c if hi is None else max(hi, c)
-            if n < 2 or lo == hi:
-                continue
-            sd = (m2 / (n - 1)) ** 0.5
-            z = (same["abs_cents"].astype("float64") - mean) / sd
-            hit = same.assign(z_score=z)[z.abs() >= threshold]
-            if len(hit):
-                out.append(hit)
-        state.update((int(n), float(mean), float(m2), None if lo is None else int(lo), None if hi is None else int(hi)))
-        if out:
-            res = pd.concat(out, ignore_index=True)
-            yield res[["user_id", "txn_id", "merchant_name", "loaded_at", "abs_cents", "z_score"]]
-
-    return update
-
-
 def merchant_alerts(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, threshold: float = 2.5, **kw
 ) -> DataFrame:
     """Flag each arriving debit that is unusual against its earlier-arrived peers.
 
-    State per (account, merchant) is the count, mean, sum of squared deviations
-    (Welford) and the smallest and largest amount in cents, so it stays a few
-    numbers however long the history. A debit's z-score uses every debit of the
-    same account and merchant loaded at or before it, itself included; alerts
-    are appended to a file sink, exactly once. Lines must arrive in load order,
-    as delivery batches do.
+    A debit's z-score uses every debit of the same account and merchant loaded at
+    or before it, itself included. The history of a pair is kept as additive exact
+    sums of the amounts in cents (count, sum, sum of squares, smallest, largest)
+    in a per-epoch snapshot under ``<table>/stats``; each micro-batch adds its own
+    running sums (a window over the batch ordered by load time, ties together) to
+    the previous snapshot, writes its alerts to ``<table>/alerts/epoch=N`` and the
+    next snapshot. A replayed epoch recomputes from the snapshot before it, so
+    alerts are exact and written once. Lines must arrive in load order, as
+    delivery batches do.
     """
-    debits = read_feed(spark, landing_dir, **kw).where(F.col("amount") < 0).select(
-        "user_id", "txn_id", "merchant_name", "loaded_at", (-F.col("amount") * 100).cast("long").alias("abs_cents")
-    )
-    alerts = debits.groupBy("user_id", "merchant_name").applyInPandasWithState(
-        _alert_fn(threshold), ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    _run(alerts.writeStream.format("parquet").option("path", table_dir).outputMode("append"), checkpoint_dir)
-    stored = spark.read.parquet(table_dir)
+    stats_dir = f"{table_dir}/stats"
+    alerts_dir = f"{table_dir}/alerts"
+    keys = ["user_id", "merchant_name"]
+    big = T.DecimalType(38, 0)
+
+    def score(batch: DataFrame, epoch: int) -> None:
+        s = batch.sparkSession
+        debits = batch.where(F.col("amount") < 0).select(
+            *keys, "txn_id", "loaded_at", (-F.col("amount") * 100).cast("long").alias("cents")
+        )
+        prev = _latest_snapshot(s, stats_dir, before=epoch)
+        if prev is None:
+            prev = s.createDataFrame(
+                [], "user_id string, merchant_name string, n long, s1 decimal(38,0), s2 decimal(38,0), lo long, hi long"
+            )
+        w = Window.partitionBy(*keys).orderBy("loaded_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        x = F.col("cents").cast(big)
+        running = debits.select(
+            *keys,
+            "txn_id",
+            "loaded_at",
+            "cents",
+            F.count(F.lit(1)).over(w).alias("bn"),
+            F.sum(x).over(w).alias("bs1"),
+            F.sum(x * x).over(w).alias("bs2"),
+            F.min("cents").over(w).alias("blo"),
+            F.max("cents").over(w).alias("bhi"),
+        )
+        j = running.join(prev, keys, "left")
+        n = F.coalesce("n", F.lit(0)) + F.col("bn")
+        s1 = (F.coalesce("s1", F.lit(0).cast(big)) + F.col("bs1")).cast(big)
+        s2 = (F.coalesce("s2", F.lit(0).cast(big)) + F.col("bs2")).cast(big)
+        lo = F.least(F.coalesce("lo", F.col("blo")), F.col("blo"))
+        hi = F.greatest(F.coalesce("hi", F.col("bhi")), F.col("bhi"))
+        # z = (n*x - S1) / (n * sd), sd^2 = (n*S2 - S1^2) / (n*(n-1)); numerators exact.
+        spread = (n.cast(big) * s2 - s1 * s1).cast("double")
+        sd = F.sqrt(spread / (n.cast("double") * (n - 1).cast("double")))
+        z = F.when((n >= 2) & (lo != hi), (n.cast(big) * x - s1).cast("double") / (n.cast("double") * sd))
+        hits = j.select(*keys, "txn_id", "loaded_at", "cents", z.alias("z_score")).where(F.abs("z_score") >= threshold)
+        hits.write.mode("overwrite").parquet(f"{alerts_dir}/epoch={epoch}")
+        add = debits.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(x).cast(big).alias("s1"),
+            F.sum(x * x).cast(big).alias("s2"),
+            F.min("cents").alias("lo"),
+            F.max("cents").alias("hi"),
+        )
+        nxt = prev.unionByName(add).groupBy(*keys).agg(
+            F.sum("n").alias("n"),
+            F.sum("s1").cast(big).alias("s1"),
+            F.sum("s2").cast(big).alias("s2"),
+            F.min("lo").alias("lo"),
+            F.max("hi").alias("hi"),
+        )
+        nxt.write.mode("overwrite").parquet(f"{stats_dir}/epoch={epoch}")
+
+    stream = read_feed(spark, landing_dir, **kw).select(*keys, "txn_id", "loaded_at", "amount")
+    _run(stream.writeStream.foreachBatch(score), checkpoint_dir)
+    schema = "user_id string, merchant_name string, txn_id string, loaded_at timestamp_ntz, cents long, z_score double"
+    stored = read_if_exists(spark, alerts_dir) or spark.createDataFrame([], schema)
     return stored.select(
-        "user_id", "txn_id", "merchant_name", "loaded_at", (F.col("abs_cents") / 100).cast(MONEY).alias("abs_amount"), "z_score"
+        "user_id", "txn_id", "merchant_name", "loaded_at", (F.col("cents") / 100).cast(MONEY).alias("abs_amount"), "z_score"
     )
-
