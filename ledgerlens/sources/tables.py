@@ -7,8 +7,12 @@ Spark prunes columns and pushes filters into it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ..schema import LEDGER_COLUMNS, LEDGER_SCHEMA
+
 LEDGER = "txn_ledger"
 STAGING = "ledger_staging"
 ACCOUNTS = "accounts"
@@ -42,3 +46,23 @@ def read_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merchant dimension."""
     return read_table(spark, tables_dir, CATALOGUE)
+
+
+def ledger_from_records(spark: SparkSession, records: Iterable[Mapping]) -> DataFrame:
+    """A ledger DataFrame from mappings of column name to value (missing keys are null)."""
+    rows = [tuple(r.get(c) for c in LEDGER_COLUMNS) for r in records]
+    return spark.createDataFrame(rows, LEDGER_SCHEMA)
+
+
+def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A header CSV ledger with ISO dates; an empty field is null.
+
+    The schema is explicit, so codes such as ``mcc`` and ``card_last4`` stay text.
+    """
+    return (
+        spark.read.schema(LEDGER_SCHEMA)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("dateFormat", "yyyy-MM-dd")
+        .csv(path)
+    )
