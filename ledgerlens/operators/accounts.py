@@ -54,3 +54,41 @@ SELECT u.user_id, u.card_last4, u.rows, u.spend,
        coalesce(list_contains(a.cards, u.card_last4), false) AND u.card_last4 IS NOT NULL AS registered
 FROM u LEFT JOIN accounts a USING (user_id)
 """
+
+
+UNREGISTERED = "unregistered"
+"""Segment label of ledger accounts missing from the register."""
+
+
+def segment_monthly_summary(df: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account segment and month: active accounts, rows, spend, income and net.
+
+    The ledger is aggregated per (account, month) before it meets the register,
+    so the join sees one row per account-month, not one per line. Accounts absent
+    from the register form the ``unregistered`` segment.
+    """
+    per = df.groupBy("user_id", F.trunc("posted_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        spend_total().alias("__spend"),
+        F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0)).alias("__income"),
+    )
+    seg = accounts.select("user_id", "segment")
+    j = per.join(seg, "user_id", "left").withColumn("segment", F.coalesce("segment", F.lit(UNREGISTERED)))
+    g = j.groupBy("segment", "month").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum("__rows").alias("rows"),
+        F.sum("__spend").cast("decimal(28,2)").alias("spend"),
+        F.sum("__income").cast("decimal(28,2)").alias("income"),
+    )
+    return g.withColumn("net", (F.col("income") - F.col("spend")).cast("decimal(28,2)"))
+
+
+SEGMENT_MONTHLY_SUMMARY_SQL = """
+SELECT coalesce(a.segment, 'unregistered') AS segment, date_trunc('month', t.posted_date)::DATE AS month,
+       count(DISTINCT t.user_id) AS accounts, count(*) AS rows,
+       coalesce(sum(CASE WHEN t.amount < 0 THEN -t.amount END), 0) AS spend,
+       coalesce(sum(CASE WHEN t.amount > 0 THEN t.amount END), 0) AS income,
+       coalesce(sum(CASE WHEN t.amount > 0 THEN t.amount END), 0)
+         - coalesce(sum(CASE WHEN t.amount < 0 THEN -t.amount END), 0) AS net
+FROM txn_ledger t LEFT JOIN accounts a USING (user_id) GROUP BY 1, 2
+"""

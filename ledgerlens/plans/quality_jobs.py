@@ -106,3 +106,7 @@ def approx_spend_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_spend_quantiles(read_ledger(spark, tables_dir))
 
 
+
+
+def segment_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acct.segment_monthly_summary(read_ledger(spark, tables_dir), read_accounts(spark, tables_dir))

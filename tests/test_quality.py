@@ -22,6 +22,7 @@ CASES = [
     (J.unknown_merchants, M.UNKNOWN_MERCHANTS_SQL),
     (J.account_activity, A.ACCOUNT_ACTIVITY_SQL),
     (J.card_usage_check, A.CARD_USAGE_CHECK_SQL),
+    (J.segment_monthly_summary, A.SEGMENT_MONTHLY_SUMMARY_SQL),
     (J.date_labels, C.DATE_LABELS_SQL),
     (J.month_bounds, C.MONTH_BOUNDS_SQL),
     (J.currency_options, C.CURRENCY_OPTIONS_SQL),
