@@ -96,27 +96,34 @@ def lag_days():
 def ledger_quality_checks(df: DataFrame, catalogue: DataFrame, accounts: DataFrame) -> DataFrame:
     """Counts of rule violations per delivery batch.
 
-    The catalogue and the account register are joined as dimensions: Spark
-    broadcasts them when their measured size allows and shuffles otherwise.
+    Lines are first counted per (batch, account, merchant); only those counts meet
+    the catalogue and the account register, so the joins see aggregate rows.
     """
-    cat = catalogue.select("merchant_name", F.col("flow").alias("__flow"))
-    known = accounts.select(F.col("user_id").alias("__known")).distinct()
-    j = df.join(cat, "merchant_name", "left").join(known, F.col("user_id") == F.col("__known"), "left")
     wd = F.weekday("value_date")
-    sign_mismatch = ((F.col("amount") < 0) & (F.col("__flow") == "credit")) | (
-        (F.col("amount") > 0) & (F.col("__flow") == "debit")
-    )
-    return j.groupBy("batch_id").agg(
+    per = df.groupBy("batch_id", "user_id", "merchant_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("value_date") < F.col("posted_date")).alias("value_before_posted"),
         F.count_if(wd >= 5).alias("weekend_value"),
-        F.count_if(F.coalesce(sign_mismatch, F.lit(False))).alias("sign_mismatch"),
+        F.count_if(F.col("amount") < 0).alias("__neg"),
+        F.count_if(F.col("amount") > 0).alias("__pos"),
         F.count_if(F.col("category").isNull()).alias("null_category"),
         F.count_if(~F.coalesce(F.col("currency").isin(list(KNOWN_CURRENCIES)), F.lit(False))).alias("unknown_currency"),
-        F.count_if(F.col("__known").isNull()).alias("orphan_user"),
         F.count_if(F.col("amount") == 0).alias("zero_amount"),
         F.count_if(lag_days() > LATE_AFTER_DAYS).alias("late_rows"),
     )
+    cat = catalogue.select("merchant_name", F.col("flow").alias("__flow"))
+    known = accounts.select(F.col("user_id").alias("__known")).distinct()
+    j = per.join(cat, "merchant_name", "left").join(known, F.col("user_id") == F.col("__known"), "left")
+    mismatch = F.when(F.col("__flow") == "credit", F.col("__neg")).when(F.col("__flow") == "debit", F.col("__pos")).otherwise(0)
+    counts = ["value_before_posted", "weekend_value", "null_category", "unknown_currency", "zero_amount", "late_rows"]
+    return j.groupBy("batch_id").agg(
+        F.sum("rows").alias("rows"),
+        *[F.sum(c).alias(c) for c in counts[:2]],
+        F.sum(mismatch).cast("long").alias("sign_mismatch"),
+        *[F.sum(c).alias(c) for c in counts[2:4]],
+        F.sum(F.when(F.col("__known").isNull(), F.col("rows")).otherwise(0)).cast("long").alias("orphan_user"),
+        *[F.sum(c).alias(c) for c in counts[4:]],
+    )
 
 
 LEDGER_QUALITY_CHECKS_SQL = """

@@ -47,9 +47,9 @@ def balance_reconciliation(spark: SparkSession, tables_dir: str, review_dir: str
     """
     out = review_dir or job_dir(spark, "balance_review")
     rec = balances.reconcile_balances(read_ledger(spark, tables_dir), read_accounts(spark, tables_dir))
-    rec.write.mode("overwrite").parquet(f"{out}/reconciled")
+    rec.write.parquet(f"{out}/reconciled")
     stored = spark.read.parquet(f"{out}/reconciled")
-    stored.where("is_mismatch").drop("is_mismatch").write.mode("overwrite").parquet(f"{out}/review")
+    stored.where("is_mismatch").drop("is_mismatch").write.parquet(f"{out}/review")
     return balances.balance_reconciliation_summary(stored)
 
 

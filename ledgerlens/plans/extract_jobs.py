@@ -26,7 +26,7 @@ ENRICHED_COLUMNS = LEDGER_COLUMNS + DELIVERY_COLUMNS + [
 def enrich_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the enriched ledger partitioned by posting month and return it."""
     out = out_dir or job_dir(spark, "enriched_ledger")
-    features.enrich(read_ledger(spark, tables_dir)).write.mode("overwrite").partitionBy("month").parquet(out)
+    features.enrich(read_ledger(spark, tables_dir)).write.partitionBy("month").parquet(out)
     return spark.read.parquet(out).select(*ENRICHED_COLUMNS)
 
 

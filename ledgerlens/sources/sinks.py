@@ -40,6 +40,8 @@ def append_new(
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
     """Header CSV with ISO dates and empty fields for null; text is kept as is.
 
+    The target folder must not exist yet: nothing already there is replaced.
+
     Spark's writer trims surrounding spaces by default, which would alter padded
     names, so trimming is switched off.
 
@@ -48,8 +50,7 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
-        .option("header", True)
+        out.write.option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("nullValue", "")

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from ..functions import dates
 from ..operators._scope import ledger_chunks, ordered_running
 from ..schema import DELIVERED_SCHEMA, DELIVERY_COLUMNS, LEDGER_COLUMNS, MONEY, MONEY_SUM, ledger_order
-from ..sources.sinks import read_if_exists
 
 DEFAULT_FILES_PER_TRIGGER = 64
 """Delivery files taken per micro-batch (one file per batch in a daily feed)."""
@@ -55,9 +54,55 @@ def load_ledger(spark: SparkSession, landing_dir: str, table_dir: str, checkpoin
     return spark.read.parquet(table_dir).select(*LEDGER_COLUMNS, *DELIVERY_COLUMNS)
 
 
-def _epoch_overwrite(df: DataFrame, path: str, epoch: int) -> None:
-    """Write one micro-batch's rows to its own epoch folder (idempotent on replay)."""
-    df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def _committed(spark: SparkSession, path: str) -> dict[int, str]:
+    """Epoch number -> folder of its first committed attempt under ``path``."""
+    fs, root, jvm = _fs(spark, path)
+    out: dict[int, str] = {}
+    if not fs.exists(root):
+        return out
+    for ep in fs.listStatus(root):
+        name = ep.getPath().getName()
+        if not name.startswith("epoch="):
+            continue
+        attempts = []
+        for at in fs.listStatus(ep.getPath()):
+            an = at.getPath().getName()
+            if an.startswith("attempt=") and fs.exists(jvm.org.apache.hadoop.fs.Path(at.getPath(), "_SUCCESS")):
+                attempts.append((int(an.split("=", 1)[1]), at.getPath().toString()))
+        if attempts:
+            out[int(name.split("=", 1)[1])] = min(attempts)[1]
+    return out
+
+
+def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+    """Write one micro-batch's output for ``epoch`` exactly once, never replacing files.
+
+    A replayed epoch whose output is already committed writes nothing (its output
+    is the same); otherwise it writes a new attempt folder. Readers take the first
+    committed attempt of each epoch.
+    """
+    spark = df.sparkSession
+    if epoch in _committed(spark, path):
+        return
+    fs, _, jvm = _fs(spark, path)
+    k = 0
+    while fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/epoch={epoch}/attempt={k}")):
+        k += 1
+    df.write.parquet(f"{path}/epoch={epoch}/attempt={k}")
+
+
+def _read_epochs(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame | None:
+    """All committed epochs (one attempt each) as one DataFrame with an ``epoch`` column."""
+    paths = [p for e, p in sorted(_committed(spark, path).items()) if upto is None or e <= upto]
+    if not paths:
+        return None
+    return spark.read.option("basePath", path).parquet(*paths).drop("attempt")
 
 
 def daily_spend(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, **kw) -> DataFrame:
@@ -72,7 +117,7 @@ def daily_spend(spark: SparkSession, landing_dir: str, table_dir: str, checkpoin
         F.sum(-F.col("amount")).cast(MONEY_SUM).alias("spend"), F.count(F.lit(1)).alias("debits")
     )
     _run(
-        agg.writeStream.outputMode("update").foreachBatch(lambda b, e: _epoch_overwrite(b, table_dir, e)),
+        agg.writeStream.outputMode("update").foreachBatch(lambda b, e: _write_epoch(b, table_dir, e)),
         checkpoint_dir,
     )
     return latest_changes(spark, table_dir, ["user_id", "posted_date"], ["spend", "debits"])
@@ -80,7 +125,9 @@ def daily_spend(spark: SparkSession, landing_dir: str, table_dir: str, checkpoin
 
 def latest_changes(spark: SparkSession, table_dir: str, keys: list[str], values: list[str]) -> DataFrame:
     """The newest value of every key in an epoch change log."""
-    log = spark.read.parquet(table_dir)
+    log = _read_epochs(spark, table_dir)
+    if log is None:
+        raise ValueError(f"no committed output under {table_dir}")
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("__v"))
     return newest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
 
@@ -90,8 +137,8 @@ def monthly_balance_upsert(spark: SparkSession, landing_dir: str, table_dir: str
 
     Every micro-batch is aggregated by (account, month) and added to the previous
     snapshot, giving the snapshot of that epoch; a ``_SUCCESS`` file marks it
-    complete. A replayed epoch recomputes from the snapshot before it, so each
-    batch is applied exactly once.
+    complete. A replayed epoch recomputes from the snapshot before it (or finds
+    its own snapshot committed), so each batch is applied exactly once.
     """
 
     def merge(batch: DataFrame, epoch: int) -> None:
@@ -104,9 +151,7 @@ def monthly_balance_upsert(spark: SparkSession, landing_dir: str, table_dir: str
         state = merged.groupBy("user_id", "month").agg(
             F.sum("income").cast(MONEY_SUM).alias("income"), F.sum("spend").cast(MONEY_SUM).alias("spend")
         )
-        state.withColumn("net", (F.col("income") - F.col("spend")).cast(MONEY_SUM)).write.mode("overwrite").parquet(
-            f"{table_dir}/epoch={epoch}"
-        )
+        _write_epoch(state.withColumn("net", (F.col("income") - F.col("spend")).cast(MONEY_SUM)), table_dir, epoch)
 
     stream = read_feed(spark, landing_dir, **kw).select("user_id", "posted_date", "amount")
     _run(stream.writeStream.foreachBatch(merge), checkpoint_dir)
@@ -117,26 +162,12 @@ def monthly_balance_upsert(spark: SparkSession, landing_dir: str, table_dir: str
     return snap.select("user_id", "month", "income", "spend", "net")
 
 
-def _snapshot_epochs(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def _latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    epochs = [e for e in _snapshot_epochs(spark, table_dir) if before is None or e < before]
+    """The newest committed snapshot, or the newest one before epoch ``before``."""
+    epochs = {e: p for e, p in _committed(spark, table_dir).items() if before is None or e < before}
     if not epochs:
         return None
-    return spark.read.parquet(f"{table_dir}/epoch={epochs[-1]}")
+    return spark.read.parquet(epochs[max(epochs)])
 
 
 def running_balance(
@@ -161,9 +192,10 @@ def running_balance(
 
     def revise(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        _epoch_overwrite(batch, landed_dir, epoch)
-        landed = s.read.parquet(landed_dir).where(F.col("epoch") <= epoch).drop("epoch", "notes")
-        start = s.read.parquet(f"{landed_dir}/epoch={epoch}").groupBy("user_id").agg(F.min("posted_date").alias("__from"))
+        _write_epoch(batch, landed_dir, epoch)
+        landed = _read_epochs(s, landed_dir, upto=epoch).drop("notes")
+        start = landed.where(F.col("epoch") == epoch).groupBy("user_id").agg(F.min("posted_date").alias("__from"))
+        landed = landed.drop("epoch")
         rows = landed.join(start, "user_id")
         before = rows.where(F.col("posted_date") < F.col("__from")).groupBy("user_id").agg(
             F.count(F.lit(1)).alias("__n0"), F.sum("amount").alias("__s0")
@@ -182,7 +214,7 @@ def running_balance(
             .cast(MONEY_SUM)
             .alias("running_balance"),
         )
-        _epoch_overwrite(revised, rev_dir, epoch)
+        _write_epoch(revised, rev_dir, epoch)
 
     stream = read_feed(spark, landing_dir, **kw)
     _run(stream.writeStream.foreachBatch(revise), checkpoint_dir)
@@ -243,7 +275,7 @@ def merchant_alerts(
         sd = F.sqrt(spread / (n.cast("double") * (n - 1).cast("double")))
         z = F.when((n >= 2) & (lo != hi), (n.cast(big) * x - s1).cast("double") / (n.cast("double") * sd))
         hits = j.select(*keys, "txn_id", "loaded_at", "cents", z.alias("z_score")).where(F.abs("z_score") >= threshold)
-        hits.write.mode("overwrite").parquet(f"{alerts_dir}/epoch={epoch}")
+        _write_epoch(hits, alerts_dir, epoch)
         add = debits.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(x).cast(big).alias("s1"),
@@ -258,12 +290,12 @@ def merchant_alerts(
             F.min("lo").alias("lo"),
             F.max("hi").alias("hi"),
         )
-        nxt.write.mode("overwrite").parquet(f"{stats_dir}/epoch={epoch}")
+        _write_epoch(nxt, stats_dir, epoch)
 
     stream = read_feed(spark, landing_dir, **kw).select(*keys, "txn_id", "loaded_at", "amount")
     _run(stream.writeStream.foreachBatch(score), checkpoint_dir)
     schema = "user_id string, merchant_name string, txn_id string, loaded_at timestamp_ntz, cents long, z_score double"
-    stored = read_if_exists(spark, alerts_dir) or spark.createDataFrame([], schema)
+    stored = _read_epochs(spark, alerts_dir) or spark.createDataFrame([], schema)
     return stored.select(
         "user_id", "txn_id", "merchant_name", "loaded_at", (F.col("cents") / 100).cast(MONEY).alias("abs_amount"), "z_score"
     )
