@@ -106,8 +106,8 @@ def safe_ratio(part, whole) -> Column:
 def currency_symbol(code) -> Column:
     """£, $ or € for GBP, USD, EUR; any other code shows as itself."""
     c = col_of(code)
-    expr = F.when(c == "GBP", "£").when(c == "USD", "$").when(c == "EUR", "€")
-    return expr.otherwise(c)
+    symbols = F.create_map(*[F.lit(x) for kv in CURRENCY_SYMBOLS.items() for x in kv])
+    return F.coalesce(F.element_at(symbols, c), c)
 
 
 def format_money(value, symbol: str | Column = "£") -> Column:

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 ACCOUNT = ("user_id",)
 
 
-def keys(by: Sequence[str]) -> list[str]:
-    return list(by)
-
-
 def scope_window(by: Sequence[str]):
     """Window partitioned by the scope (the whole table when the scope is empty)."""
     return Window.partitionBy(*by) if by else Window.partitionBy()

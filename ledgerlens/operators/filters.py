@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import dates
 from ._scope import ACCOUNT, join_scope
 
 
@@ -56,7 +57,7 @@ def attach_anchor(df: DataFrame, by: Sequence[str] = ACCOUNT, name: str = "ancho
 def trailing_months(df: DataFrame, months: int, by: Sequence[str] = ACCOUNT) -> DataFrame:
     """Rows in the ``months`` whole calendar months that end with the anchor's month."""
     with_anchor = attach_anchor(df, by, "__anchor")
-    start: Column = F.add_months(F.trunc("__anchor", "month"), 1 - months)
+    start: Column = dates.trailing_window_start("__anchor", months)
     end: Column = F.add_months(F.trunc("__anchor", "month"), 1)
     return with_anchor.where((F.col("posted_date") >= start) & (F.col("posted_date") < end)).drop("__anchor")
 

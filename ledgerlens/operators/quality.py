@@ -153,7 +153,7 @@ def value_date_check(df: DataFrame, delays=SETTLEMENT_DELAYS, instant_channel: s
     """
     allowed = None
     for k in delays:
-        ok = F.col("value_date") == dates.roll_forward(F.date_add("posted_date", k))
+        ok = F.col("value_date") == dates.value_date("posted_date", F.lit(k))
         if k != 0:
             ok = ok & ~F.coalesce(F.col("channel") == instant_channel, F.lit(False))
         allowed = ok if allowed is None else (allowed | ok)
