@@ -46,30 +46,26 @@ def stratified_sample(
 ) -> DataFrame:
     """Exactly ``target`` rows per scope with every stratum represented.
 
-    * Every non-null stratum contributes one row (its lowest-hash row) when there
-      are at most ``target`` strata; otherwise the lowest-hash representatives
-      fill the sample.
-    * The rest are drawn without replacement by seeded hash.
-    * Only when a scope has fewer than ``target`` rows are rows repeated; the
-      draws are numbered by ``copy`` from ``first_copy`` (the first draw) up.
-
-    Identical input rows are collapsed with a count first and re-expanded up to
-    ``target`` copies, so a huge group of copies costs one aggregate row, not one
-    task. Output rows equal input rows in ``columns`` plus ``copy``.
+    * Each row gets a seeded hash of its content; every non-null stratum's
+      lowest-hash row is its representative, and representatives are drawn first
+      (all of them when there are at most ``target`` strata).
+    * The rest are drawn without replacement in hash order.
+    * Only when a scope has fewer than ``target`` rows are rows repeated, cycling
+      through the drawn rows; draws are numbered by ``copy`` from ``first_copy``.
+
+    The hash, then the row's own columns, settle every tie, so the same seed draws the
+    same rows under any partitioning (identical rows are interchangeable). The
+    draw is a per-scope top-k, which Spark pre-selects in each partition before
+    its shuffle. Output rows equal input rows in ``columns`` plus ``copy``.
     """
     cols = list(columns or df.columns)
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__m"))
-    items = distinct.withColumn("__j", F.explode(F.sequence(F.lit(1), F.least("__m", F.lit(target)).cast("int"))))
-    items = items.withColumn("__h", F.xxhash64(F.lit(seed), *cols, "__j"))
-    rep_h = (
-        items.where(F.col(strata).isNotNull())
-        .groupBy(*by, strata)
-        .agg(F.min("__h").alias("__rep_h"))
-    )
+    items = df.select(*cols).withColumn("__h", F.xxhash64(F.lit(seed), *cols))
+    rep_h = items.where(F.col(strata).isNotNull()).groupBy(*by, strata).agg(F.min("__h").alias("__rep_h"))
     flagged = items.join(rep_h, [*by, strata], "left").withColumn(
         "__is_rep", F.coalesce(F.col("__h") == F.col("__rep_h"), F.lit(False))
     )
-    w = scope_window(by).orderBy(F.col("__is_rep").desc(), F.col("__h").asc(), F.col("__j").asc())
+    ties = [F.col(c).asc_nulls_first() for c in cols]
+    w = scope_window(by).orderBy(F.col("__is_rep").desc(), F.col("__h").asc(), *ties)
     drawn = flagged.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= target)
     # Pad by cycling through the drawn rows when the scope had fewer than target.
     k = F.count(F.lit(1)).over(scope_window(by))
