@@ -33,9 +33,13 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+"""Characters trimmed from both ends of every text field."""
+
+
 def clean_text(c: str) -> Column:
     """Trim surrounding white space; an empty result is null."""
-    t = F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
+    t = F.btrim(F.col(c), F.lit(WHITE_SPACE))
     return F.when(t == "", F.lit(None)).otherwise(t)
 
 
