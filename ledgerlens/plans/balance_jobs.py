@@ -40,17 +40,16 @@ def payday_countdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 def balance_reconciliation(spark: SparkSession, tables_dir: str, review_dir: str | None = None) -> DataFrame:
     """Reconcile reported balances; mismatching rows go to a review table.
 
-    The review table (every mismatching row with its expected and reported
-    balance) is written as Parquet under ``review_dir``, by default a fresh folder
-    under the session's shared folder. The per-account summary is computed from
-    the written rows plus counts, so the ordered scan runs once.
+    The review table (every mismatching row with its arrival position, expected
+    and reported balance) is written as Parquet under ``review_dir``, by default a
+    fresh folder under the session's shared folder. The per-account summary reads
+    the mismatches back from it, so the ordered scan runs once.
     """
     out = review_dir or job_dir(spark, "balance_review")
-    rec = balances.reconcile_balances(read_ledger(spark, tables_dir), read_accounts(spark, tables_dir))
-    rec.write.parquet(f"{out}/reconciled")
-    stored = spark.read.parquet(f"{out}/reconciled")
-    stored.where("is_mismatch").drop("is_mismatch").write.parquet(f"{out}/review")
-    return balances.balance_reconciliation_summary(stored)
+    ledger = read_ledger(spark, tables_dir)
+    rec = balances.reconcile_balances(ledger, read_accounts(spark, tables_dir))
+    rec.where("is_mismatch").drop("is_mismatch").write.parquet(out)
+    return balances.balance_reconciliation_summary(ledger, spark.read.parquet(out))
 
 
 def month_over_month_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
