@@ -66,33 +66,42 @@ def ordered_running(
     2. running offsets over that small chunk table, per scope;
     3. the row window within each (scope, chunk), plus the chunk's offset.
 
-    ``order`` must start with the chunk expressions' ordering so that chunks are
-    contiguous in it.
+    Scope and chunk keys are carried as non-null columns, so the offset join and
+    the row window hash-partition on the same columns and the rows are shuffled
+    once. Chunks only group rows; merging neighbouring chunks (as null and empty
+    prefixes are) changes nothing. ``order`` must start with the chunk
+    expressions' ordering so that chunks are contiguous in it.
     """
-    chunk_names = [name for name, _ in chunks]
-    with_chunks = df.withColumns({name: c for name, c in chunks})
+    scope_keys = {f"__scope{i}": _scope_key(c) for i, c in enumerate(by)}
+    chunk_keys = {name: c for name, c in chunks}
+    keys = [*scope_keys, *chunk_keys]
     val = value if value is not None else F.lit(0)
-    with_chunks = with_chunks.withColumn("__v", val)
+    rows = df.withColumns({**scope_keys, **chunk_keys, "__v": val})
 
-    per_chunk = with_chunks.groupBy(*by, *chunk_names).agg(
-        F.count(F.lit(1)).alias("__n"), F.sum("__v").alias("__s")
-    )
-    w_chunks = scope_window(by).orderBy(*[F.col(c).asc_nulls_first() for c in chunk_names]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    per_chunk = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.sum("__v").alias("__s"))
+    w_chunks = (
+        (Window.partitionBy(*scope_keys) if scope_keys else Window.partitionBy())
+        .orderBy(*[F.col(c).asc() for c in chunk_keys])
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     offsets = per_chunk.select(
-        *by,
-        *chunk_names,
+        *keys,
         (F.sum("__n").over(w_chunks) - F.col("__n")).alias("__n0"),
         (F.coalesce(F.sum("__s").over(w_chunks), F.lit(0)) - F.coalesce(F.col("__s"), F.lit(0))).alias("__s0"),
     )
-    joined = null_safe_join(with_chunks, offsets, [*by, *chunk_names])
-    w_rows = Window.partitionBy(*by, *chunk_names).orderBy(*order)
+    joined = rows.join(offsets, keys)
+    w_rows = Window.partitionBy(*keys).orderBy(*order)
     w_cum = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined.withColumn(position_col, F.col("__n0") + F.row_number().over(w_rows)).withColumn(
         total_col, F.col("__s0") + F.coalesce(F.sum("__v").over(w_cum), F.lit(0))
     )
-    return out.drop("__v", "__n0", "__s0", *chunk_names)
+    return out.drop("__v", "__n0", "__s0", *keys)
+
+
+def _scope_key(c: str) -> Column:
+    """A non-null text that equals for two rows exactly when ``c`` is null-safe equal."""
+    col = F.col(c)
+    return F.concat(F.when(col.isNull(), F.lit("0")).otherwise(F.lit("1")), F.coalesce(col.cast("string"), F.lit("")))
 
 
 def ledger_chunks() -> list[tuple[str, Column]]:
@@ -102,6 +111,6 @@ def ledger_chunks() -> list[tuple[str, Column]]:
     non-decreasing in ledger order and spread a busy day over many tasks.
     """
     return [
-        ("__c_day", F.col("posted_date")),
-        ("__c_id", F.substring(F.col("txn_id"), 1, 2)),
+        ("__c_day", F.coalesce(F.col("posted_date"), F.lit("0001-01-01").cast("date"))),
+        ("__c_id", F.coalesce(F.substring(F.col("txn_id"), 1, 2), F.lit(""))),
     ]
