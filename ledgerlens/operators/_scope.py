@@ -53,6 +53,7 @@ def ordered_running(
     value: Column | None = None,
     position_col: str = "position",
     total_col: str = "running_total",
+    totals: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Row position and running sum in a total order within each scope.
 
@@ -70,15 +71,20 @@ def ordered_running(
     the row window hash-partition on the same columns and the rows are shuffled
     once. Chunks only group rows; merging neighbouring chunks (as null and empty
     prefixes are) changes nothing. ``order`` must start with the chunk
-    expressions' ordering so that chunks are contiguous in it.
+    expressions' ordering so that chunks are contiguous in it. ``totals`` names
+    several running sums at once (name -> value); otherwise ``value`` gives one,
+    named ``total_col``.
     """
+    sums = totals if totals is not None else {total_col: value if value is not None else F.lit(0)}
+    vals = {f"__v{i}": c for i, c in enumerate(sums.values())}
     scope_keys = {f"__scope{i}": _scope_key(c) for i, c in enumerate(by)}
     chunk_keys = {name: c for name, c in chunks}
     keys = [*scope_keys, *chunk_keys]
-    val = value if value is not None else F.lit(0)
-    rows = df.withColumns({**scope_keys, **chunk_keys, "__v": val})
+    rows = df.withColumns({**scope_keys, **chunk_keys, **vals})
 
-    per_chunk = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.sum("__v").alias("__s"))
+    per_chunk = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"), *[F.sum(v).alias(f"__t{v}") for v in vals]
+    )
     w_chunks = (
         (Window.partitionBy(*scope_keys) if scope_keys else Window.partitionBy())
         .orderBy(*[F.col(c).asc() for c in chunk_keys])
@@ -87,15 +93,19 @@ def ordered_running(
     offsets = per_chunk.select(
         *keys,
         (F.sum("__n").over(w_chunks) - F.col("__n")).alias("__n0"),
-        (F.coalesce(F.sum("__s").over(w_chunks), F.lit(0)) - F.coalesce(F.col("__s"), F.lit(0))).alias("__s0"),
+        *[
+            (F.coalesce(F.sum(f"__t{v}").over(w_chunks), F.lit(0)) - F.coalesce(F.col(f"__t{v}"), F.lit(0))).alias(f"__o{v}")
+            for v in vals
+        ],
     )
     joined = rows.join(offsets, keys)
     w_rows = Window.partitionBy(*keys).orderBy(*order)
     w_cum = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = joined.withColumn(position_col, F.col("__n0") + F.row_number().over(w_rows)).withColumn(
-        total_col, F.col("__s0") + F.coalesce(F.sum("__v").over(w_cum), F.lit(0))
+    out = joined.withColumn(position_col, F.col("__n0") + F.row_number().over(w_rows))
+    out = out.withColumns(
+        {name: F.col(f"__o{v}") + F.coalesce(F.sum(v).over(w_cum), F.lit(0)) for name, v in zip(sums, vals)}
     )
-    return out.drop("__v", "__n0", "__s0", *keys)
+    return out.drop(*vals, "__n0", *[f"__o{v}" for v in vals], *keys)
 
 
 def _scope_key(c: str) -> Column:

@@ -10,12 +10,12 @@ results are keyed by posting day or month and all of them stay correct.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import dates
-from ..operators._scope import ledger_chunks, ordered_running
+from ..operators._scope import ledger_chunks, null_safe_join, ordered_running
 from ..schema import DELIVERED_SCHEMA, DELIVERY_COLUMNS, LEDGER_COLUMNS, MONEY, MONEY_SUM, ledger_order
 
 DEFAULT_FILES_PER_TRIGGER = 64
@@ -228,13 +228,15 @@ def merchant_alerts(
 
     A debit's z-score uses every debit of the same account and merchant loaded at
     or before it, itself included. The history of a pair is kept as additive exact
-    sums of the amounts in cents (count, sum, sum of squares, smallest, largest)
-    in a per-epoch snapshot under ``<table>/stats``; each micro-batch adds its own
-    running sums (a window over the batch ordered by load time, ties together) to
-    the previous snapshot, writes its alerts to ``<table>/alerts/epoch=N`` and the
-    next snapshot. A replayed epoch recomputes from the snapshot before it, so
-    alerts are exact and written once. Lines must arrive in load order, as
-    delivery batches do.
+    sums of the amounts in cents (count, sum, sum of squares) in a per-epoch
+    snapshot under ``<table>/stats``. Each micro-batch first collapses debits
+    loaded at the same instant (they are each other's history), takes running
+    sums over those instants with the chunked ordered scan (by load minute, so a
+    busy pair is spread over many tasks), adds the previous snapshot, writes its
+    alerts to ``<table>/alerts`` and the next snapshot. All amounts equal exactly
+    when n * sum of squares = sum squared, which leaves the score undefined. A
+    replayed epoch recomputes from the snapshot before it, so alerts are written
+    once. Lines must arrive in load order, as delivery batches do.
     """
     stats_dir = f"{table_dir}/stats"
     alerts_dir = f"{table_dir}/alerts"
@@ -248,47 +250,34 @@ def merchant_alerts(
         )
         prev = _latest_snapshot(s, stats_dir, before=epoch)
         if prev is None:
-            prev = s.createDataFrame(
-                [], "user_id string, merchant_name string, n long, s1 decimal(38,0), s2 decimal(38,0), lo long, hi long"
-            )
-        w = Window.partitionBy(*keys).orderBy("loaded_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+            prev = s.createDataFrame([], "user_id string, merchant_name string, n long, s1 decimal(38,0), s2 decimal(38,0)")
         x = F.col("cents").cast(big)
-        running = debits.select(
-            *keys,
-            "txn_id",
-            "loaded_at",
-            "cents",
-            F.count(F.lit(1)).over(w).alias("bn"),
-            F.sum(x).over(w).alias("bs1"),
-            F.sum(x * x).over(w).alias("bs2"),
-            F.min("cents").over(w).alias("blo"),
-            F.max("cents").over(w).alias("bhi"),
+        instants = debits.groupBy(*keys, "loaded_at").agg(
+            F.count(F.lit(1)).alias("__in"), F.sum(x).cast(big).alias("__is1"), F.sum(x * x).cast(big).alias("__is2")
         )
-        j = running.join(prev, keys, "left")
+        minute = F.coalesce(F.date_trunc("minute", "loaded_at"), F.lit("0001-01-01 00:00:00").cast("timestamp"))
+        running = ordered_running(
+            instants,
+            by=keys,
+            chunks=[("__c_minute", minute)],
+            order=[F.col("loaded_at").asc_nulls_first()],
+            totals={"bn": F.col("__in"), "bs1": F.col("__is1"), "bs2": F.col("__is2")},
+        ).select(*keys, "loaded_at", "bn", "bs1", "bs2")
+        j = null_safe_join(null_safe_join(debits, running, [*keys, "loaded_at"]), prev, keys, "left")
         n = F.coalesce("n", F.lit(0)) + F.col("bn")
         s1 = (F.coalesce("s1", F.lit(0).cast(big)) + F.col("bs1")).cast(big)
         s2 = (F.coalesce("s2", F.lit(0).cast(big)) + F.col("bs2")).cast(big)
-        lo = F.least(F.coalesce("lo", F.col("blo")), F.col("blo"))
-        hi = F.greatest(F.coalesce("hi", F.col("bhi")), F.col("bhi"))
         # z = (n*x - S1) / (n * sd), sd^2 = (n*S2 - S1^2) / (n*(n-1)); numerators exact.
-        spread = (n.cast(big) * s2 - s1 * s1).cast("double")
-        sd = F.sqrt(spread / (n.cast("double") * (n - 1).cast("double")))
-        z = F.when((n >= 2) & (lo != hi), (n.cast(big) * x - s1).cast("double") / (n.cast("double") * sd))
+        spread = (n.cast(big) * s2 - s1 * s1).cast(big)
+        sd = F.sqrt(spread.cast("double") / (n.cast("double") * (n - 1).cast("double")))
+        z = F.when((n >= 2) & (spread != 0), (n.cast(big) * x - s1).cast("double") / (n.cast("double") * sd))
         hits = j.select(*keys, "txn_id", "loaded_at", "cents", z.alias("z_score")).where(F.abs("z_score") >= threshold)
         _write_epoch(hits, alerts_dir, epoch)
-        add = debits.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(x).cast(big).alias("s1"),
-            F.sum(x * x).cast(big).alias("s2"),
-            F.min("cents").alias("lo"),
-            F.max("cents").alias("hi"),
+        add = instants.groupBy(*keys).agg(
+            F.sum("__in").alias("n"), F.sum("__is1").cast(big).alias("s1"), F.sum("__is2").cast(big).alias("s2")
         )
         nxt = prev.unionByName(add).groupBy(*keys).agg(
-            F.sum("n").alias("n"),
-            F.sum("s1").cast(big).alias("s1"),
-            F.sum("s2").cast(big).alias("s2"),
-            F.min("lo").alias("lo"),
-            F.max("hi").alias("hi"),
+            F.sum("n").alias("n"), F.sum("s1").cast(big).alias("s1"), F.sum("s2").cast(big).alias("s2")
         )
         _write_epoch(nxt, stats_dir, epoch)
 
