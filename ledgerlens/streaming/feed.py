@@ -10,6 +10,8 @@ results are keyed by posting day or month and all of them stay correct.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from pyspark.sql import types as T
 from ..functions import dates
 from ..operators._scope import ledger_chunks, null_safe_join, ordered_running
 from ..schema import DELIVERED_SCHEMA, DELIVERY_COLUMNS, LEDGER_COLUMNS, MONEY, MONEY_SUM, ledger_order
+from ..sources.sinks import read_if_exists
 
 DEFAULT_FILES_PER_TRIGGER = 64
 """Delivery files taken per micro-batch (one file per batch in a daily feed)."""
@@ -54,47 +57,34 @@ def load_ledger(spark: SparkSession, landing_dir: str, table_dir: str, checkpoin
     return spark.read.parquet(table_dir).select(*LEDGER_COLUMNS, *DELIVERY_COLUMNS)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
 def _committed(spark: SparkSession, path: str) -> dict[int, str]:
-    """Epoch number -> folder of its first committed attempt under ``path``."""
-    fs, root, jvm = _fs(spark, path)
-    out: dict[int, str] = {}
-    if not fs.exists(root):
-        return out
-    for ep in fs.listStatus(root):
-        name = ep.getPath().getName()
-        if not name.startswith("epoch="):
-            continue
-        attempts = []
-        for at in fs.listStatus(ep.getPath()):
-            an = at.getPath().getName()
-            if an.startswith("attempt=") and fs.exists(jvm.org.apache.hadoop.fs.Path(at.getPath(), "_SUCCESS")):
-                attempts.append((int(an.split("=", 1)[1]), at.getPath().toString()))
-        if attempts:
-            out[int(name.split("=", 1)[1])] = min(attempts)[1]
-    return out
+    """Epoch number -> folder of its committed attempt under ``path``.
+
+    Commits are rows of the small ``<path>/_commits`` table, appended after an
+    attempt's files are complete; one row per epoch is read to the driver.
+    """
+    log = read_if_exists(spark, f"{path}/_commits")
+    if log is None:
+        return {}
+    firsts = log.groupBy("epoch").agg(F.min("attempt").alias("attempt")).collect()
+    return {int(r.epoch): f"{path}/epoch={r.epoch}/attempt={r.attempt}" for r in firsts}
 
 
 def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     """Write one micro-batch's output for ``epoch`` exactly once, never replacing files.
 
     A replayed epoch whose output is already committed writes nothing (its output
-    is the same); otherwise it writes a new attempt folder. Readers take the first
-    committed attempt of each epoch.
+    is the same); otherwise it writes a new attempt folder and then records the
+    commit. Readers take one committed attempt of each epoch and ignore
+    unfinished ones.
     """
     spark = df.sparkSession
     if epoch in _committed(spark, path):
         return
-    fs, _, jvm = _fs(spark, path)
-    k = 0
-    while fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/epoch={epoch}/attempt={k}")):
-        k += 1
-    df.write.parquet(f"{path}/epoch={epoch}/attempt={k}")
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/epoch={epoch}/attempt={attempt}")
+    commit = spark.createDataFrame([(epoch, attempt)], "epoch long, attempt string")
+    commit.coalesce(1).write.mode("append").parquet(f"{path}/_commits")
 
 
 def _read_epochs(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame | None:
@@ -136,8 +126,8 @@ def monthly_balance_upsert(spark: SparkSession, landing_dir: str, table_dir: str
     """Merge each delivery batch into a stored per-account monthly balance table.
 
     Every micro-batch is aggregated by (account, month) and added to the previous
-    snapshot, giving the snapshot of that epoch; a ``_SUCCESS`` file marks it
-    complete. A replayed epoch recomputes from the snapshot before it (or finds
+    snapshot, giving the snapshot of that epoch, committed in the epoch's
+    commit table. A replayed epoch recomputes from the snapshot before it (or finds
     its own snapshot committed), so each batch is applied exactly once.
     """
 
