@@ -71,16 +71,13 @@ def _committed(spark: SparkSession, path: str) -> dict[int, str]:
 
 
 def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    """Write one micro-batch's output for ``epoch`` exactly once, never replacing files.
+    """Write one micro-batch's output for ``epoch`` as a new attempt, never replacing files.
 
-    A replayed epoch whose output is already committed writes nothing (its output
-    is the same); otherwise it writes a new attempt folder and then records the
-    commit. Readers take one committed attempt of each epoch and ignore
-    unfinished ones.
+    The attempt folder is written first and its commit recorded after. A replayed
+    epoch writes another attempt with the same content; readers take one committed
+    attempt of each epoch and ignore unfinished ones, so each batch counts once.
     """
     spark = df.sparkSession
-    if epoch in _committed(spark, path):
-        return
     attempt = f"a{uuid.uuid4().hex}"
     df.write.parquet(f"{path}/epoch={epoch}/attempt={attempt}")
     commit = spark.createDataFrame([(epoch, attempt)], "epoch long, attempt string")
