@@ -70,3 +70,14 @@ def test_change_labels(spark, tables_dir_01):
         assert r.badge in ("▲", "▼", "●")
         assert r.pct_text == "—" or r.pct_text.endswith("%")
         assert r.change_text.startswith(("+£", "£"))
+
+
+def test_pooled_report_and_snapshot(spark, tables_dir):
+    ledger = read_ledger(spark, tables_dir)
+    rep = report.kpi_report(ledger, by=()).collect()
+    assert len(rep) == 1
+    assert rep[0].summary.total_spend > 0 and rep[0].outlier_points.points > 0
+    snap = narrative.kpi_snapshot(ledger, by=()).collect()
+    assert len(snap) == 1 and snap[0].period_label
+    text = narrative.highlights_text(ledger, by=()).collect()[0].highlights
+    assert text.startswith("Highlights — ")
