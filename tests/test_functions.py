@@ -66,3 +66,10 @@ def test_conform_union_exclude(spark):
     both = sampling.union_ledgers(c, c)
     assert both.count() == 2
     assert sampling.exclude_rows(both, c).count() == 0
+
+
+def test_money_ratio_rounds_ties_away_from_zero(spark):
+    df = spark.createDataFrame([(Decimal("0.25"), 2), (Decimal("-0.25"), 2), (Decimal("10.02"), 3), (Decimal("1.00"), 0)], "m decimal(28,2), d int")
+    got = [r.v for r in df.select(money.money_ratio_half_up("m", "d").alias("v")).collect()]
+    assert got[0] == pytest.approx(0.13) and got[1] == pytest.approx(-0.13)
+    assert got[2] == pytest.approx(3.34) and got[3] is None
