@@ -1,0 +1,62 @@
+"""Turn raw documents into token ids: five stages, each working on what the one before it kept.
+
+Every stage but the last returns the columns of ``documents``. Between stages
+the documents are written as Parquet and read again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerlens.llm import queries
+from ledgerlens.llm.bpe import encode_decode
+from ledgerlens.llm.decontaminate import without_benchmark
+from ledgerlens.llm.quality_classifier import fit_quality, good_documents
+from ledgerlens.llm.secret_scan import without_secrets
+from ledgerlens.llm.simhash import one_of_each_group
+from ledgerlens.session import job_dir
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier, fitted on all labelled ones, rejects."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").withColumnRenamed("quality", "label")
+    return good_documents(docs, fit_quality(docs, labels), queries.GOOD_SCORE)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return one_of_each_group(docs, shingle=3, distance=3)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold an item of the benchmark."""
+    return without_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace credentials in the texts by a mark."""
+    return without_secrets(docs)
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of every document, with digests of the ids and of the text that they decode to."""
+    return encode_decode(docs, queries.tokenizer_file("byte_bpe_50k.json")).drop("decoded")
+
+
+STAGES = [
+    ("quality", keep_good_quality),
+    ("near_duplicates", drop_near_duplicates),
+    ("decontamination", drop_benchmark_leaks),
+    ("secrets", redact_secrets),
+    ("encoding", encode),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table of the folder ``sf_dir``."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        path = job_dir(spark, f"pipeline-{name}")
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs

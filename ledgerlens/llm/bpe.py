@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerlens.llm.word_table import join_back, pack_blocks, resolve_words, shuffle_partitions
+from ledgerlens.llm.word_table import ask, join_back, pack_blocks, resolve_words, shuffle_partitions
 from ledgerlens.llm.words import cut_words, encode_distinct, join_ids, load_tokenizer, special_strings
 
 #: Positions whose ids are put together at a time; bounds a task's memory.
@@ -44,7 +44,7 @@ def encode_decode(docs: DataFrame, tokenizer_path: str, *, texts: bool = True) -
     partitions = shuffle_partitions(docs)
     special = special_strings(load_tokenizer(tokenizer_path))
 
-    def encode(words: pa.Array, _: object) -> pa.Array:
+    def encode(words: pa.Array) -> pa.Array:
         return encode_distinct(load_tokenizer(tokenizer_path), words)
 
     def assemble(rows: pa.RecordBatch, first: np.ndarray, codes: np.ndarray, word_ids: pa.Array) -> pa.Table:
@@ -79,5 +79,5 @@ def encode_decode(docs: DataFrame, tokenizer_path: str, *, texts: bool = True) -
     blocks = pack_blocks(docs.select("doc_id", "text"), lambda texts: cut_words(texts, special), partitions)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string"
     schema += ", ids array<int>, decoded string" if texts else ""
-    return join_back(blocks, resolve_words(blocks, encode, partitions), assemble, schema, partitions)
+    return join_back(blocks, resolve_words(ask(blocks, partitions), encode), assemble, schema, partitions)
 

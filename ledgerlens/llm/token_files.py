@@ -11,29 +11,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.words import encode_texts, load_tokenizer, special_strings
+from ledgerlens.llm.words import encode_texts, load_tokenizer
 
-#: Bytes of a file that one search looks at.
-BLOCK_BYTES = 1 << 22
+#: Ids that one search looks at.
+BLOCK_IDS = 1 << 20
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """Write the ids of every ``text`` of ``docs`` to flat files in the new folder ``path``.
 
     Each task writes one file, in the order of its rows. Null and empty texts
-    leave just their end id. A text whose ids hold ``end_id`` themselves would
-    read back as several, so such ids are refused. Needs a vocabulary of at
-    most 65,536 ids.
+    leave just their end id. Special tokens' strings in a text are ordinary
+    text here, so a special ``end_id`` never comes from a text; any other id
+    that does is refused. Needs a vocabulary of at most 65,536 ids.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
-        special = special_strings(tokenizer)
+        tokenizer.encode_special_tokens = True
         for batch in batches:
-            ids, edges = encode_texts(tokenizer, batch.column(0), special)
+            ids, edges = encode_texts(tokenizer, batch.column(0), ())
             if len(ids) and (ids.max() > 0xFFFF or (ids == end_id).any()):
                 raise ValueError(f"a token id is over 65535, or equals the end-of-document id {end_id}")
             edges = pa.py_buffer((edges * 2).astype(np.int32))
@@ -46,39 +46,46 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     rows.select(F.col("value").cast("string")).write.option("encoding", "ISO-8859-1").option("lineSep", end).text(path)
 
 
+def document_ends(ids: np.ndarray, end_id: int, block: int = BLOCK_IDS) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Start and length of every document in a file's ids, and whether the last one lacks its end id.
+
+    Each block is searched for the end id in one vector operation. A document
+    that runs over blocks starts after the last end id before it: a running
+    maximum over the blocks' last end ids.
+    """
+    found = [np.flatnonzero(ids[a : a + block] == end_id) + a for a in range(0, len(ids), block)]
+    last = np.maximum.accumulate([-1, *(b[-1] if len(b) else -1 for b in found)])
+    starts = [np.append(before, b[:-1]) + 1 for before, b in zip(last[:-1], found, strict=True) if len(b)]
+    starts = np.concatenate([*starts, np.zeros(0, np.int64)]).astype(np.int64)
+    ends = np.concatenate([*found, np.zeros(0, np.int64)]).astype(np.int64)
+    unended = bool(last[-1] + 1 < len(ids))
+    if unended:
+        starts, ends = np.append(starts, last[-1] + 1), np.append(ends, len(ids) - 1)
+    return starts, ends - starts + 1, unended
+
+
 def count_tokens(spark: SparkSession, path: str, end_id: int) -> DataFrame:
     """Token count of every document in the flat token files of the folder ``path``.
 
-    Each file is searched block by block for the end id, all positions of a
-    block at once. A block tells where its first and last end ids are, so the
-    document that runs over a block's edge is finished by adding up the tails
-    before it; across files a prefix sum numbers the documents.
-
-    Returns ``doc_index`` (place in the folder, by file name, from 0), ``file``,
-    ``start`` (index in the file of its first token) and ``n_tokens`` (with the
-    end id). Ids after a file's last end id are one more document, with
-    ``ended`` false. Empty files and folders without files have no documents.
-    A file is read by one task and must be under 2 GB; writers split at less.
+    Returns ``file``, ``place`` (the document's number in its file, from 0),
+    ``start`` (index in the file of its first token), ``n_tokens`` (with the end
+    id) and ``ended``. Ids after a file's last end id are one more document,
+    with ``ended`` false. Empty files hold no documents. One task reads a file,
+    which must be under 2 GB, Spark's limit for a value.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
-                ids = np.frombuffer(content.as_buffer(), "<u2", len(content.as_buffer()) // 2)
-                step = BLOCK_BYTES // 2
-                blocks = [np.flatnonzero(ids[a : a + step] == end_id) for a in range(0, len(ids), step)]
-                found = [len(b) for b in blocks]
-                ends = np.concatenate([b + i * step for i, b in enumerate(blocks)]) if blocks else np.zeros(0, np.int64)
-                open_end = len(ids) > 0 and (not sum(found) or ends[-1] != len(ids) - 1)
-                ends = np.append(ends, len(ids) - 1) if open_end else ends
-                starts = np.concatenate([[0], ends[:-1] + 1]) if len(ends) else ends
-                ended = np.ones(len(ends), bool)
-                ended[len(ends) - open_end :] = False
-                columns = [pa.array([name] * len(ends), pa.string()), np.arange(len(ends)), starts, ends - starts + 1, ended]
-                yield pa.record_batch([pa.array(c) for c in columns], names=["file", "place", "start", "n_tokens", "ended"])
+                ids = np.frombuffer(content.as_buffer(), "<u2")
+                starts, sizes, unended = document_ends(ids, end_id)
+                ended = np.arange(len(starts)) < len(starts) - unended
+                columns = [pa.array([name] * len(starts), pa.string()), np.arange(len(starts)), starts, sizes, ended]
+                yield pa.record_batch(
+                    [pa.array(c) for c in columns], names=["file", "place", "start", "n_tokens", "ended"]
+                )
 
     files = spark.read.format("binaryFile").load(path).where("length > 0")
-    docs = files.select("path", "content").mapInArrow(
+    return files.select("path", "content").mapInArrow(
         search, "file string, place long, start long, n_tokens long, ended boolean"
     )
-    return docs

@@ -7,9 +7,9 @@ words still grow with the corpus and fit no broadcast. So documents travel as
 number in that dictionary. Only dictionaries move to where words meet:
 
 1. :func:`pack_blocks` turns documents into blocks, one shuffle by block;
-2. :func:`resolve_words` deals each dictionary's words out by hash, so that
-   equal words of all blocks meet once, computes the value of each distinct
-   word, and answers every block in the order it asked;
+2. :func:`ask` deals each dictionary's words out by hash, so that equal words
+   of all blocks meet; :func:`resolve_words` computes the value of each distinct
+   word once and answers every block in the order it asked;
 3. :func:`join_back` hands each block its documents and word values.
 
 A very frequent word costs one dictionary entry per block, not one row per
@@ -27,6 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 BLOCK_SCHEMA = "block long, docs binary, codes binary, words binary"
+ASKED_SCHEMA = "bucket long, block long, asked binary"
+ANSWER_SCHEMA = "bucket long, block long, answer binary"
 
 
 def to_bytes(**arrays: pa.Array) -> bytes:
@@ -100,49 +102,52 @@ def pack_blocks(
     return docs.mapInArrow(pack, BLOCK_SCHEMA).repartition(partitions, "block")
 
 
-def resolve_words(
-    blocks: DataFrame, value_of: Callable[[pa.Array, np.ndarray | None], pa.Array], partitions: int
-) -> DataFrame:
-    """Compute a value for each distinct word and answer every block's dictionary.
-
-    ``value_of`` gets distinct words and, if the blocks carry weights, each
-    word's total; it returns an array of their values.
-    """
+def ask(blocks: DataFrame, partitions: int) -> DataFrame:
+    """Deal out the entries of every block's dictionary by word: ``bucket``, ``block``, ``asked``."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, packed in zip(batch.column("block").to_pylist(), batch.column("words"), strict=True):
                 entries = from_bytes(packed.as_buffer())
-                bucket = word_buckets(entries.column("word"), partitions)
-                order = np.argsort(bucket, kind="stable")
-                entries = entries.take(pa.array(order))
-                edges = np.searchsorted(bucket[order], np.arange(partitions + 1))
-                full = np.flatnonzero(np.diff(edges))
-                asked = [to_bytes(**dict(zip(entries.schema.names, entries.slice(edges[b], edges[b + 1] - edges[b]).columns, strict=True))) for b in full]
-                yield pa.record_batch(
-                    [pa.array(full, pa.int64()), pa.array([block] * len(full), pa.int64()), pa.array(asked, pa.binary())],
-                    names=["bucket", "block", "asked"],
-                )
+                yield dealt_rows(entries, word_buckets(entries.column("word"), partitions), block, partitions)
+
+    # All columns go in, so that the plan equals join_back's and Spark shuffles the blocks once.
+    return blocks.mapInArrow(deal, ASKED_SCHEMA).repartition(partitions, "bucket")
+
+
+def dealt_rows(entries: pa.RecordBatch, bucket: np.ndarray, block: int, partitions: int) -> pa.RecordBatch:
+    """One row for each bucket that gets entries of a block; inside a bucket they keep their order."""
+    order = np.argsort(bucket, kind="stable")
+    entries = entries.take(pa.array(order))
+    edges = np.searchsorted(bucket[order], np.arange(partitions + 1))
+    full = np.flatnonzero(np.diff(edges))
+    parts = [entries.slice(edges[b], edges[b + 1] - edges[b]) for b in full]
+    asked = [to_bytes(**dict(zip(x.schema.names, x.columns, strict=True))) for x in parts]
+    columns = [pa.array(full, pa.int64()), pa.array([block] * len(full), pa.int64()), pa.array(asked, pa.binary())]
+    return pa.record_batch(columns, names=["bucket", "block", "asked"])
+
+
+def gathered(rows: pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
+    """All entries asked for in a bucket, end to end, and where each block's begin."""
+    asked = [from_bytes(x.as_buffer()) for x in rows.column("asked")]
+    return pa.Table.from_batches(asked).combine_chunks(), np.cumsum([0, *map(len, asked)])
+
+
+def answer_rows(rows: pa.Table, values: pa.Array, edges: np.ndarray) -> pa.Table:
+    """Answer each block of a bucket with its share of ``values``."""
+    answers = [to_bytes(value=values.slice(a, b - a)) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    return pa.table({"bucket": rows["bucket"], "block": rows["block"], "answer": pa.array(answers, pa.binary())})
+
+
+def resolve_words(asked: DataFrame, value_of: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """Compute a value for each distinct word with ``value_of`` and answer every block's dictionary."""
 
     def answer(rows: pa.Table) -> pa.Table:
-        asked = [from_bytes(x.as_buffer()) for x in rows.column("asked")]
-        coded = pa.chunked_array([x.column("word") for x in asked]).combine_chunks().dictionary_encode()
-        codes, total = coded.indices.to_numpy(zero_copy_only=False), None
-        if "n" in asked[0].schema.names:
-            counts = np.concatenate([x.column("n").to_numpy() for x in asked])
-            total = np.bincount(codes, weights=counts, minlength=len(coded.dictionary)).astype(np.int64)
-        values = value_of(coded.dictionary, total)
-        edges = np.cumsum([0, *map(len, asked)])
-        answers = [to_bytes(value=values.take(pa.array(codes[a:b]))) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        return pa.table({"bucket": rows.column("bucket"), "block": rows.column("block"), "answer": pa.array(answers, pa.binary())})
-
-    return (
-        # All columns go in, so that the plan equals join_back's and Spark shuffles the blocks once.
-        blocks.mapInArrow(ask, "bucket long, block long, asked binary")
-        .repartition(partitions, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(answer, "bucket long, block long, answer binary")
-    )
+        entries, edges = gathered(rows)
+        coded = entries["word"].combine_chunks().dictionary_encode()
+        return answer_rows(rows, value_of(coded.dictionary).take(coded.indices), edges)
+
+    return asked.groupBy("bucket").applyInArrow(answer, ANSWER_SCHEMA)
 
 
 def join_back(

@@ -41,7 +41,7 @@ def _cut_table() -> np.ndarray:
 _CUTS = _cut_table()
 
 
-def _text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string array and its n + 1 offsets; a null counts as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -57,7 +57,7 @@ def cut_words(texts: pa.Array, special: tuple[str, ...] = ()) -> tuple[pa.Array,
     ``special`` are strings the tokenizer treats as one token; they stay whole.
     The index array has one more entry than there are texts.
     """
-    data, offsets = _text_buffer(texts)
+    data, offsets = text_buffer(texts)
     if not len(data):
         return pa.array([], pa.large_binary()), np.zeros(len(texts) + 1, np.int64)
     cut = np.zeros(len(data) + 1, bool)
@@ -83,6 +83,31 @@ def cut_words(texts: pa.Array, special: tuple[str, ...] = ()) -> tuple[pa.Array,
     return words, np.searchsorted(starts, offsets)
 
 
+def lower_words(texts: pa.Array, end: bytes | None = None) -> tuple[pa.Array, np.ndarray]:
+    """Words between white space, ASCII letters in lower case, and each text's first word's index.
+
+    With ``end``, that word follows every text's own.
+    """
+    data, offsets = text_buffer(texts)
+    data = np.where((data >= 0x41) & (data <= 0x5A), data + 32, data).astype(np.uint8)
+    space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    edge = np.ones(len(data) + 1, bool)
+    edge[1:-1] = space[1:] != space[:-1]
+    edge[offsets] = True
+    starts = np.flatnonzero(edge)
+    word = ~space[starts[:-1]] if len(data) else np.zeros(0, bool)
+    first = np.searchsorted(starts[:-1][word], offsets)
+    pieces = pa.Array.from_buffers(
+        pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)]
+    )
+    words = pieces.filter(pa.array(word)) if len(data) else pa.array([], pa.large_binary())
+    if end is not None:
+        order = np.insert(np.arange(len(words)), first[1:], len(words))
+        words = pa.concat_arrays([words, pa.array([end], pa.large_binary())]).take(pa.array(order))
+        first = first + np.arange(len(first))
+    return words, first
+
+
 def load_tokenizer(path: str):
     """A tokenizer from its JSON file, without truncation or padding, on one thread."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
