@@ -20,6 +20,8 @@ BITS = 64
 BUCKET = 4096
 #: Fingerprints from which the bits' grouping and the thresholds are planned; results don't depend on it.
 PLAN_ROWS = 20_000
+#: Cost of comparing two fingerprints, in rows written for a probe.
+COMPARISON = 0.002
 _POSITIONS = 500_000
 
 
@@ -78,14 +80,16 @@ def _flips(bits: tuple[int, ...], threshold: int) -> list[np.uint64]:
     return [np.uint64(sum(1 << b for b in c)) for n in range(threshold + 1) for c in combinations(bits, n)]
 
 
-def plan_search(sample: np.ndarray, distance: int, groups: int) -> Plan:
+def plan_search(sample: np.ndarray, distance: int, groups: int, scale: float = 1.0) -> Plan:
     """Group correlated bits, then share out thresholds so that few candidates arise.
 
     By the general pigeonhole principle two fingerprints within ``distance``
     agree, up to the threshold, in at least one group if the thresholds add up
     to ``distance - groups + 1``; -1 leaves a group out. Candidates of each
     group and threshold are counted on the sample, and dynamic programming
-    picks the cheapest thresholds.
+    picks the cheapest thresholds. A probe costs a row, a candidate a
+    comparison; ``scale``, all fingerprints over the sample's, weighs the two,
+    since pairs grow with its square.
     """
     bits = np.unpackbits(sample.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(float)
     bits -= bits.mean(axis=0) if len(bits) else 0
@@ -108,8 +112,7 @@ def plan_search(sample: np.ndarray, distance: int, groups: int) -> Plan:
         for flip in _flips(part, threshold):
             at = np.minimum(np.searchsorted(values, values ^ flip), len(values) - 1)
             total += (counts * np.where(values[at] == values ^ flip, counts[at], 0)).sum() if len(values) else 0
-            total += len(sample) * 0.01  # a probe costs something even if it finds nothing
-        return total
+        return total * scale * COMPARISON + len(sample) * len(_flips(part, threshold))
 
     best: dict[int, tuple[float, tuple[int, ...]]] = {0: (0.0, ())}
     for part in parts:
@@ -180,7 +183,7 @@ def _links(prints: np.ndarray, nodes: np.ndarray, home: np.ndarray, distance: in
     return nodes[linked], nodes[label[linked]]
 
 
-def near_duplicates(docs: DataFrame, *, shingle: int = 3, distance: int = 3, groups: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, *, shingle: int = 3, distance: int = 3, groups: int = 4) -> DataFrame:
     """Fingerprint and near-duplicate component of every document.
 
     Documents link when their fingerprints differ in at most ``distance`` bits;
@@ -206,7 +209,8 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, distance: int = 3, gro
     nodes = stored(measured.groupBy("print").agg(F.min("doc_id").cast("long").alias("node")), "nodes")
     known = nodes.where("node IS NOT NULL")
     sample = known.orderBy(F.xxhash64("print")).limit(PLAN_ROWS).select("print").toPandas()["print"]
-    plan = plan_search(sample.to_numpy(np.int64).view(np.uint64), distance, groups)
+    scale = known.count() / max(1, len(sample))
+    plan = plan_search(sample.to_numpy(np.int64).view(np.uint64), distance, groups, scale)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
