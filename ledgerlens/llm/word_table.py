@@ -23,9 +23,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+#: Text in a block, unless one document has more: bounds a task's memory.
+BLOCK_BYTES = 16 << 20
 BLOCK_SCHEMA = "block long, docs binary, codes binary, words binary"
 ASKED_SCHEMA = "bucket long, block long, asked binary"
 ANSWER_SCHEMA = "bucket long, block long, answer binary"
@@ -45,6 +48,16 @@ def from_bytes(value: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(value).read_next_batch()
 
 
+def text_slices(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
+    """A batch cut so that no part of several rows has more than ``most`` bytes in ``text``."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    a = 0
+    while a < batch.num_rows:
+        b = max(a + 1, int(np.searchsorted(size, (size[a - 1] if a else 0) + most, "right")))
+        yield batch.slice(a, b - a)
+        a = b
+
+
 def word_buckets(words: pa.Array, buckets: int) -> np.ndarray:
     """A bucket for each word from its length, first eight and last eight bytes."""
     if not len(words):
@@ -68,7 +81,7 @@ def pack_blocks(
     partitions: int,
     weight: str | None = None,
 ) -> DataFrame:
-    """Documents as blocks of about one Arrow batch each, dealt out by block.
+    """Documents as blocks of up to 16 MB of text, dealt out by block.
 
     ``docs`` holds ``text`` and the columns that come back with each document.
     ``cut`` gives the words of a batch of texts and each text's first position.
@@ -78,9 +91,7 @@ def pack_blocks(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in text_slices(whole, BLOCK_BYTES)):
             texts = batch.column("text")
             words, first = cut(texts)
             coded = words.dictionary_encode()
