@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ._util import col_of
 
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+"""Characters trimmed from both ends of a merchant name."""
+
 NFC_CLASS = "com.ibm.icu.text.Normalizer"
 """ICU, which Spark ships for its collations, provides the NFC composition."""
 
@@ -25,7 +28,7 @@ def nfc(c) -> Column:
 
 def merchant_key(c) -> Column:
     """Matching key of a merchant name: trimmed, NFC-normalised, lower case."""
-    return F.lower(nfc(F.trim(col_of(c))))
+    return F.lower(nfc(F.btrim(col_of(c), F.lit(WHITE_SPACE))))
 
 
 def recurring_key(merchant, user) -> Column:

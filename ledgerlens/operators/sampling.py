@@ -60,11 +60,11 @@ def stratified_sample(
     """
     cols = list(columns or df.columns)
     items = df.select(*cols).withColumn("__h", F.xxhash64(F.lit(seed), *cols))
-    rep_h = items.where(F.col(strata).isNotNull()).groupBy(*by, strata).agg(F.min("__h").alias("__rep_h"))
-    flagged = items.join(rep_h, [*by, strata], "left").withColumn(
-        "__is_rep", F.coalesce(F.col("__h") == F.col("__rep_h"), F.lit(False))
-    )
     ties = [F.col(c).asc_nulls_first() for c in cols]
+    within = Window.partitionBy(*by, strata).orderBy(F.col("__h").asc(), *ties)
+    # No draw takes more than ``target`` rows of a stratum; exactly one of them represents it.
+    ranked = items.withColumn("__s", F.row_number().over(within)).where(F.col("__s") <= target)
+    flagged = ranked.withColumn("__is_rep", (F.col("__s") == 1) & F.col(strata).isNotNull())
     w = scope_window(by).orderBy(F.col("__is_rep").desc(), F.col("__h").asc(), *ties)
     drawn = flagged.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= target)
     # Pad by cycling through the drawn rows when the scope had fewer than target.
@@ -166,8 +166,6 @@ def union_ledgers(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def exclude_rows(pool: DataFrame, picked: DataFrame, key: Sequence[str] = ("txn_id",)) -> DataFrame:
-    """Rows of ``pool`` whose key was not picked."""
-    return pool.join(picked.select(*key).distinct(), list(key), "left_anti")
-
-
+def exclude_rows(pool: DataFrame, picked: DataFrame) -> DataFrame:
+    """Rows of ``pool`` that were not picked; of equal rows, as many remain as were not."""
+    return pool.exceptAll(picked.select(*pool.columns))

@@ -65,7 +65,22 @@ def test_conform_union_exclude(spark):
     assert r.posted_date == dt.date(2024, 1, 2) and r.amount == Decimal("-5.50") and r.notes is None
     both = sampling.union_ledgers(c, c)
     assert both.count() == 2
-    assert sampling.exclude_rows(both, c).count() == 0
+    assert sampling.exclude_rows(both, c).count() == 1
+    assert sampling.exclude_rows(c, both).count() == 0
+
+
+def test_sample_keeps_every_stratum_beside_repeated_rows(spark):
+    # Made-up rows: one stratum holds twenty equal rows.
+    rows = [("X", 1)] * 20 + [("Y", 2), ("Z", 3)]
+    df = spark.createDataFrame(rows, "category string, n int")
+    for seed in range(5):
+        drawn = sampling.stratified_sample(df, 5, seed=seed).collect()
+        assert len(drawn) == 5 and {r.category for r in drawn} == {"X", "Y", "Z"}
+
+
+def test_merchant_key_trims_all_white_space(spark):
+    df = spark.createDataFrame([("\t Tesco \n",)], "m string")
+    assert df.select(text.merchant_key("m")).first()[0] == "tesco"
 
 
 def test_money_ratio_rounds_ties_away_from_zero(spark):
