@@ -26,8 +26,9 @@ ENRICHED_COLUMNS = LEDGER_COLUMNS + DELIVERY_COLUMNS + [
 def enrich_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the enriched ledger partitioned by posting month and return it."""
     out = out_dir or job_dir(spark, "enriched_ledger")
-    features.enrich(read_ledger(spark, tables_dir)).write.partitionBy("month").parquet(out)
-    return spark.read.parquet(out).select(*ENRICHED_COLUMNS)
+    enriched = features.enrich(read_ledger(spark, tables_dir))
+    enriched.write.partitionBy("month").parquet(out)
+    return spark.read.schema(enriched.schema).parquet(out).select(*ENRICHED_COLUMNS)
 
 
 def export_view_csv(
@@ -82,11 +83,18 @@ def select_recent_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def two_month_extract(spark: SparkSession, tables_dir: str, seed: int = SAMPLE_SEED, out_dir: str | None = None) -> DataFrame:
-    """Per account, 100 stratified rows from each of its two latest months, as CSV."""
+    """Per account, 100 stratified rows from each of its two latest months.
+
+    The rows are stored with their types under ``<out>/rows``, from which the CSV
+    export under ``<out>/csv`` is written and which the job returns: text with line
+    breaks stays one row.
+    """
     out = out_dir or job_dir(spark, "two_month_extract")
     extract = sampling.two_month_extract(read_ledger(spark, tables_dir), EXTRACT_AS_OF, seed=seed)
-    write_csv(extract.orderBy("user_id", "posted_date", "txn_id", "copy"), out)
-    return spark.read.schema(extract.schema).option("header", True).csv(out)
+    extract.write.parquet(f"{out}/rows")
+    rows = spark.read.schema(extract.schema).parquet(f"{out}/rows")
+    write_csv(rows.orderBy("user_id", "posted_date", "txn_id", "copy"), f"{out}/csv")
+    return rows
 
 
 WRITE_LEDGER_CSV_SQL = f"""

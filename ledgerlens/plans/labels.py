@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.money import format_money, round_half_up
-from ..operators import comparisons, outliers
+from ..functions.money import cents, format_money, ratio_half_up, round_half_up
+from ..operators import comparisons, outliers, recurring
 from ..operators._scope import ACCOUNT, join_scope
 from ..sources.tables import read_ledger
 
@@ -18,6 +18,9 @@ BADGES = {"up": "▲", "down": "▼"}
 """Arrow badges of a change; anything else shows a dot (●)."""
 STATE_LABELS = {"up": "Up", "down": "Down", "flat": "Flat", "new activity": "New activity", "no spend": "No spend"}
 
+STATUS_LABELS = {"on_track": "✅ On track", "missed": "⚠️ Missed", "extra": "➕ Extra"}
+"""Labels of a recurring payment's status; any other status shows an en dash."""
+
 
 def percent_text(x, digits: int = 1) -> Column:
     """Signed percent text with ``digits`` decimals (half up), or a dash."""
@@ -58,5 +61,36 @@ def change_labels(df: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
     )
 
 
+def recurring_badges(df: DataFrame) -> DataFrame:
+    """Per recurring series: money texts, change badge with percent, and status label.
+
+    Figures are rounded once, half away from zero, from exact sums of cents. Signs
+    and arrows follow the value before rounding, so a tiny fall shows ``▼ -0.0%``.
+    """
+    series = recurring.series_figures(df)
+    paid, last = cents("total"), cents(F.col("last_amount").cast("decimal(18,2)"))
+    change = last * F.col("payments") - paid
+    minus = F.when(change < 0, "-").otherwise("")
+    size = F.abs(ratio_half_up(change, F.col("payments") * 100)).cast("decimal(38,2)")
+    percent = F.abs(ratio_half_up(change * 100, paid, 1)).cast("decimal(38,1)").cast("string")
+    arrow = F.when(change > 0, BADGES["up"]).when(change < 0, BADGES["down"]).otherwise("●")
+    status = F.element_at(F.create_map(*[F.lit(x) for kv in STATUS_LABELS.items() for x in kv]), F.col("status"))
+    return series.select(
+        "user_id",
+        "recurring_id",
+        "merchant",
+        format_money(ratio_half_up(paid, F.col("payments") * 100)).alias("avg_text"),
+        format_money("last_amount").alias("last_text"),
+        F.concat(F.lit("£"), minus, F.format_number(size, 2)).alias("delta_text"),
+        F.concat(arrow, F.lit(" "), F.when(change < 0, "-").otherwise("+"), percent, F.lit("%")).alias("change"),
+        F.coalesce(status, F.lit("–")).alias("status_label"),
+        "last_paid_date",
+    )
+
+
+def recurring_badges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recurring_badges(read_ledger(spark, tables_dir))
+
+
 def change_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_labels(read_ledger(spark, tables_dir))

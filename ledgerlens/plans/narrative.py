@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import dates
-from ..functions.money import format_money, round_half_up
+from ..functions.money import format_money, round_half_up, share
 from ..operators import breakdowns, comparisons, kpis
 from ..operators._scope import ACCOUNT, join_scope
 from ..sources.tables import read_ledger
@@ -29,21 +29,50 @@ PROMPT_INTRO = (
 """Instruction text that precedes the snapshot in a review prompt."""
 
 
+def top_category(df: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Per scope, the named category with the most spend in the anchor's month, else over all time.
+
+    ``top_category_pct`` is its share of all spend of that period. Scopes whose
+    debits never name a category have no row with a category.
+    """
+    spent = df.where(F.col("amount") < 0).groupBy(*by, dates.month_start("posted_date").alias("month"), "category")
+    anchor = df.groupBy(*by).agg(dates.month_start(F.max("posted_date")).alias("anchor_month"))
+    months = join_scope(spent.agg(F.sum(-F.col("amount")).alias("spend")), anchor, by)
+    latest = F.when(F.col("month") == F.col("anchor_month"), F.col("spend"))
+    totals = months.groupBy(*by, "category").agg(F.sum(latest).alias("latest"), F.sum("spend").alias("ever"))
+
+    def leader(period: str) -> Column:
+        named = F.col("category").isNotNull() & (F.col(period) > 0)
+        return F.min(F.when(named, F.struct((-F.col(period)).alias("order"), "category"))).alias(f"{period}_leader")
+
+    periods = ("latest", "ever")
+    best = totals.groupBy(*by).agg(*[leader(p) for p in periods], *[F.sum(p).alias(f"{p}_total") for p in periods])
+    pct = [share(-F.col(f"{p}_leader.order"), f"{p}_total") * 100.0 for p in periods]
+    return best.select(
+        *by,
+        F.coalesce("latest_leader.category", "ever_leader.category").alias("top_category"),
+        F.coalesce(*pct).alias("top_category_pct"),
+    )
+
+
 def kpi_snapshot(df: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
     """The compact per-scope figures a month-in-review text is built from.
 
     Totals span the whole input while the label names the anchor's month; the
-    top category is taken in the anchor's month (all time when it has no debit);
+    top category is taken in the anchor's month (all time when no debit there names one);
     the month change compares the last two months that have rows.
     """
+    return _snapshot(df, by).drop("saving")
+
+
+def _snapshot(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The snapshot with ``saving``, the fall in spend on the month before: 0 in a flat month."""
     summary = kpis.summary_kpis(df, by)
     anchor = df.groupBy(*by).agg(dates.month_label(F.max("posted_date")).alias("period_label"))
-    cat = breakdowns.current_month_categories(df, by).where(F.col("rank") == 1).select(
-        *by, F.col("category").alias("top_category"), (F.col("share") * 100.0).alias("top_category_pct")
-    )
+    cat = top_category(df, by)
     head = breakdowns.headline_leaders(df, by).select(*by, "top_merchant")
     mom = comparisons.month_over_month_observed(df, by).select(
-        *by, F.col("direction").alias("mom_direction"), F.col("pct").alias("mom_pct")
+        *by, F.col("direction").alias("mom_direction"), F.col("pct").alias("mom_pct"), "saving"
     )
     out = join_scope(anchor, summary, by)
     for part in (cat, head, mom):
@@ -59,6 +88,7 @@ def kpi_snapshot(df: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
         "recurring_share_pct",
         "mom_direction",
         "mom_pct",
+        "saving",
     )
 
 
@@ -86,20 +116,12 @@ def highlights_text(df: DataFrame, by: Sequence[str] = ACCOUNT, symbol: str = "
     of debit rows that are recurring payments. Clauses without data are skipped.
     """
     bounds = kpis.ledger_bounds(df, by)
-    snap = kpi_snapshot(df, by)
-    j = join_scope(bounds, snap, by)
-    arrow = F.when(F.col("mom_direction") == "up", "↑").when(F.col("mom_direction") == "down", "↓").otherwise("→")
-    change = F.when(
-        F.col("mom_direction").isNotNull(),
-        F.concat(
-            F.lit("Spending went "),
-            F.col("mom_direction"),
-            F.lit(" "),
-            F.format_number(round_half_up("mom_pct", 1), 1),
-            F.lit("% on the previous month "),
-            arrow,
-            F.lit("."),
-        ),
+    j = join_scope(bounds, _snapshot(df, by), by)
+    moved = F.concat(F.format_number(round_half_up("mom_pct", 1), 1), F.lit("% on the month before."))
+    change = (
+        F.when(F.col("mom_direction") == "up", F.concat(F.lit("↑ Spend rose "), moved))
+        .when(F.col("mom_direction") == "down", F.concat(F.lit("↓ Spend fell "), moved))
+        .when(F.col("saving") == 0, F.lit("→ Spend matched the month before."))
     )
     text = F.concat_ws(
         " ",
@@ -234,7 +256,7 @@ s AS (
          count(*) FILTER (WHERE amount < 0 AND recurring_id IS NOT NULL) AS rec
   FROM txn_ledger GROUP BY 1),
 flag AS (
-  SELECT anc.user_id, anc.am, EXISTS (SELECT 1 FROM txn_ledger t WHERE t.user_id = anc.user_id AND t.amount < 0
+  SELECT anc.user_id, anc.am, EXISTS (SELECT 1 FROM txn_ledger t WHERE t.user_id = anc.user_id AND t.amount < 0 AND t.category IS NOT NULL
          AND date_trunc('month', t.posted_date)::DATE = anc.am) AS cur FROM anc),
 d AS (
   SELECT t.user_id, t.category, -t.amount AS sz FROM txn_ledger t JOIN flag f USING (user_id)

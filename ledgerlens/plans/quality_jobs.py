@@ -26,7 +26,7 @@ def dedupe_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     out = out_dir or job_dir(spark, "deduped_ledger")
     deduped = quality.dedupe_ledger(read_ledger(spark, tables_dir)).withColumn("month", dates.month_start("posted_date"))
     append_new(spark, deduped, out, LEDGER_COLUMNS, partition_by=["month"])
-    return spark.read.parquet(out).select(*LEDGER_COLUMNS, *DELIVERY_COLUMNS)
+    return spark.read.schema(deduped.schema).parquet(out).select(*LEDGER_COLUMNS, *DELIVERY_COLUMNS)
 
 
 def duplicate_txn_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def ingest_ledger_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     typed = staging.typed_lines(validated).withColumn("month", dates.month_start("posted_date"))
     append_new(spark, typed, f"{out}/ledger", ["line_id"], partition_by=["month"])
     append_new(spark, staging.rejected_lines(validated), f"{out}/quarantine", ["line_id"])
-    return spark.read.parquet(f"{out}/ledger").select("line_id", *LEDGER_COLUMNS)
+    return spark.read.schema(typed.schema).parquet(f"{out}/ledger").select("line_id", *LEDGER_COLUMNS)
 
 
 def staging_rejects_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,9 +118,10 @@ LEDGER_ORDER_DESC_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in ORDER_KEYS + T
 def ledger_order(*, descending: bool = False, present: list[str] | None = None) -> list[Column]:
     """Sort keys of the ledger order within an account (nulls sort first).
 
-    ``present`` limits the tie-break columns to those a DataFrame has.
+    ``present`` limits the keys to the columns a DataFrame has: a ledger from records
+    or a CSV file has no delivery columns.
     """
-    cols = ORDER_KEYS + [c for c in TIE_BREAK_COLUMNS if present is None or c in present]
+    cols = [c for c in ORDER_KEYS + TIE_BREAK_COLUMNS if present is None or c in present]
     if descending:
         return [F.col(c).desc_nulls_last() for c in cols]
     return [F.col(c).asc_nulls_first() for c in cols]
@@ -128,7 +129,7 @@ def ledger_order(*, descending: bool = False, present: list[str] | None = None)
 
 def ledger_order_key(present: list[str] | None = None) -> Column:
     """A struct whose natural ordering is the ledger order (nulls sort first)."""
-    cols = ORDER_KEYS + [c for c in TIE_BREAK_COLUMNS if present is None or c in present]
+    cols = [c for c in ORDER_KEYS + TIE_BREAK_COLUMNS if present is None or c in present]
     return F.struct(*[F.col(c) for c in cols])
 
 

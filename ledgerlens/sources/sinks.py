@@ -5,16 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from ..operators._scope import null_safe_join
 
 
-def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+def read_if_exists(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None
+) -> DataFrame | None:
+    """The table at ``path``, or None when the path is missing; any other failure is raised.
+
+    With a ``schema`` a table without files, left by a write of no rows, reads as empty.
+    """
+    reader = spark.read.format(fmt)
     try:
-        return spark.read.format(fmt).load(path)
-    except AnalysisException:
-        return None
+        return (reader.schema(schema) if schema else reader).load(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def append_new(
@@ -29,7 +39,7 @@ def append_new(
 
     Rerunning with the same input therefore adds no rows. Keys compare null-safe.
     """
-    existing = read_if_exists(spark, path)
+    existing = read_if_exists(spark, path, schema=df.schema)
     fresh = df if existing is None else null_safe_join(df, existing.select(*keys), list(keys), "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:

@@ -20,17 +20,15 @@ AMOUNT_TEXT = r"^-?\d+(\.\d{1,2})?$"
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read header CSV export files with every ledger field as text.
 
-    ``source_file`` is the file path and ``line_id`` a content id of the line
-    (a hash of the file and its fields), stable across reruns, so a line that
-    appears twice in a file is one line delivered twice.
+    ``source_file`` is the file path and ``line_id`` a content id of the line (a
+    SHA-256 of the file and all its fields, absent ones marked), stable across
+    reruns, so a line that appears twice in a file is one line delivered twice.
     """
     text_schema = ", ".join(f"`{c}` STRING" for c in LEDGER_COLUMNS)
     raw = spark.read.schema(text_schema).option("header", True).option("multiLine", True).csv(path)
-    return raw.select(
-        F.xxhash64(F.input_file_name(), *LEDGER_COLUMNS).alias("line_id"),
-        F.input_file_name().alias("source_file"),
-        *LEDGER_COLUMNS,
-    )
+    named = raw.select(F.input_file_name().alias("source_file"), *LEDGER_COLUMNS)
+    content = F.to_json(F.struct("source_file", *LEDGER_COLUMNS), {"ignoreNullFields": "false"})
+    return named.select(F.sha2(content, 256).alias("line_id"), "source_file", *LEDGER_COLUMNS)
 
 
 WHITE_SPACE = " \t\n\r\x0b\x0c"
@@ -47,13 +45,19 @@ def _is_date(c: Column) -> Column:
     return c.rlike(DATE_TEXT) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
 
 
+def _is_money(c: str) -> Column:
+    """Plain money text that the ledger's money type can hold."""
+    return F.coalesce(F.col(c).rlike(AMOUNT_TEXT) & F.col(c).try_cast(MONEY).isNotNull(), F.lit(False))
+
+
 def validate_lines(staging: DataFrame) -> DataFrame:
     """Distinct export lines, trimmed, with ``reason`` (null for a valid line).
 
     A line id delivered twice counts once (its copies are identical). Rules, in
     the order their failure is reported: not a repeated header; txn_id and
     user_id present; both dates real ``yyyy-MM-dd`` days; amount (and balance when
-    present) an optional minus, digits and up to two decimals; currency, upper
+    present) an optional minus, digits and up to two decimals, within the range of
+    the money type; currency, upper
     cased, one of GBP, EUR, USD.
     """
     lines = staging.dropDuplicates(["line_id"])
@@ -65,8 +69,8 @@ def validate_lines(staging: DataFrame) -> DataFrame:
         .when(F.col("user_id").isNull(), "missing user_id")
         .when(~F.coalesce(_is_date(F.col("posted_date")), F.lit(False)), "bad posted_date")
         .when(~F.coalesce(_is_date(F.col("value_date")), F.lit(False)), "bad value_date")
-        .when(~F.coalesce(F.col("amount").rlike(AMOUNT_TEXT), F.lit(False)), "bad amount")
-        .when(F.col("balance_after").isNotNull() & ~F.col("balance_after").rlike(AMOUNT_TEXT), "bad balance_after")
+        .when(~_is_money("amount"), "bad amount")
+        .when(F.col("balance_after").isNotNull() & ~_is_money("balance_after"), "bad balance_after")
         .when(~F.coalesce(cur.isin(list(CURRENCIES)), F.lit(False)), "bad currency")
     )
     return trimmed.withColumn("reason", reason)
@@ -81,12 +85,12 @@ def typed_lines(validated: DataFrame) -> DataFrame:
         if c in ("posted_date", "value_date"):
             cols.append(F.to_date(c, "yyyy-MM-dd").alias(c))
         elif c in ("amount", "balance_after"):
-            cols.append(F.col(c).cast(MONEY).alias(c))
+            cols.append(F.col(c).try_cast(MONEY).alias(c))
         elif c == "currency":
             cols.append(F.upper(c).alias(c))
         else:
             cols.append(F.col(c).cast(t).alias(c))
-    return ok.select(F.col("line_id").cast("long"), *cols)
+    return ok.select("line_id", *cols)
 
 
 def rejected_lines(validated: DataFrame) -> DataFrame:

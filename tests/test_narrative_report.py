@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import datetime as dt
 import json
+from collections import Counter
+from decimal import Decimal
 
 from ledgerlens.plans import labels, narrative, report
-from ledgerlens.sources.tables import read_ledger
+from ledgerlens.sources.tables import ledger_from_records, read_ledger
 from oracle import assert_same_rows
 
 
@@ -42,25 +45,71 @@ def test_narrate_falls_back_and_uses_model(spark, tables_dir):
     assert all(r.reason == "empty reply" for r in empty)
 
 
-def test_kpi_report_sections(spark, tables_dir):
-    rep = report.kpi_report_job(spark, tables_dir).collect()
-    assert rep
-    for r in rep:
-        for s in report.SECTIONS:
-            assert s in json.loads(getattr(r, s))
-    full = report.kpi_report(read_ledger(spark, tables_dir), include_points=True).collect()
-    pts = sum(len(r.outlier_points) for r in full)
-    assert pts == read_ledger(spark, tables_dir).where("amount < 0").count()
+def _ledger(spark, rows):
+    """A small ledger made up for a test; fields that a row leaves out are null."""
+    return ledger_from_records(spark, [dict(txn_id=f"t{i}", user_id="u", currency="GBP") | r for i, r in enumerate(rows)])
+
+
+def test_report_has_every_entry(spark, tables_dir, odd_dir):
+    for d in (tables_dir, odd_dir):
+        assert_same_rows(report.kpi_report_sections_job(spark, d), d, report.KPI_REPORT_SECTIONS_SQL)
+    entries = report.kpi_report_job(spark, tables_dir)
+    points = entries.where("section = 'outlier_points'").count()
+    assert points == read_ledger(spark, tables_dir).where("amount < 0").count()
+
+
+def test_report_of_small_ledger(spark):
+    shop = dict(merchant_name="Shop", category="Shopping", posted_date=dt.date(2025, 3, 4), amount=Decimal("-5.00"))
+    ledger = _ledger(spark, [shop, shop, shop | dict(user_id="v", amount=Decimal("9.00"))])
+    rows = report.kpi_report(ledger).collect()
+    by_section = Counter((r.user_id, r.section) for r in rows)
+    assert by_section["u", "outlier_points"] == 2 and by_section["v", "outlier_points"] == 0
+    split = next(json.loads(r.entry) for r in rows if (r.user_id, r.section) == ("v", "spend_split"))
+    assert split == dict(fixed=0, variable=0, essentials=0, discretionary=0)
+    point = next(json.loads(r.entry) for r in rows if r.section == "outlier_points")
+    assert point["posted_date"] == "2025-03-04" and point["z_score"] is None and "z_score" in point
 
 
 def test_kpi_json_round_trip(spark, tables_dir, tmp_path):
     out = report.kpi_json_export(spark, tables_dir, out_dir=str(tmp_path / "j")).collect()
-    assert out
+    assert len(out) == report.kpi_report_job(spark, tables_dir).count()
     for r in out:
         rec = json.loads(r.kpi_json)
-        assert rec["user_id"] == r.user_id
-        assert "next_payday" in rec["payday"]
-        assert isinstance(rec["cash_projection"]["as_of"], str) and len(rec["cash_projection"]["as_of"]) == 10
+        assert (rec["user_id"], rec["section"]) == (r.user_id, r.section)
+        if r.section == "cash_projection":
+            assert len(rec["entry"]["as_of"]) == 10
+
+
+def test_recurring_badges(spark):
+    def series(key, *amounts, user="u", day=dt.date(2025, 1, 1), step=30):
+        return [
+            dict(user_id=user, recurring_id=key, merchant_name="Gym", amount=Decimal(a), posted_date=day + dt.timedelta(step * i))
+            for i, a in enumerate(amounts)
+        ]
+
+    rows = series("rise", "-10.00", "-15.00") + series("same", "-0.10", "-0.10", "-0.10")
+    rows += series("fall", *["-1000.00"] * 3, "-999.99", step=20) + series("stopped", "-1234.50", "-1234.50", step=10)
+    rows += [dict(posted_date=dt.date(2025, 3, 5), amount=Decimal("1.00"))]
+    got = {r.recurring_id: r for r in labels.recurring_badges(_ledger(spark, rows)).collect()}
+    assert (got["rise"].avg_text, got["rise"].last_text, got["rise"].delta_text) == ("£12.50", "£15.00", "£2.50")
+    assert got["rise"].change == "▲ +20.0%" and got["rise"].status_label == "✅ On track"
+    assert got["same"].change == "● +0.0%" and got["same"].delta_text == "£0.00"
+    assert got["fall"].change == "▼ -0.0%" and got["fall"].delta_text == "£-0.01"
+    assert got["same"].status_label == "➕ Extra"
+    assert got["stopped"].avg_text == "£1,234.50" and got["stopped"].status_label == "⚠️ Missed"
+
+
+def test_snapshot_category_and_flat_month(spark):
+    feb, mar = dt.date(2025, 2, 3), dt.date(2025, 3, 3)
+    rows = [
+        dict(posted_date=feb, amount=Decimal("-30.00"), category="Travel", merchant_name="Rail"),
+        dict(posted_date=feb, amount=Decimal("-10.00"), category="Cash", merchant_name="Bank"),
+        dict(posted_date=mar, amount=Decimal("-40.00"), merchant_name="Shop"),
+    ]
+    ledger = _ledger(spark, rows)
+    snap = narrative.kpi_snapshot(ledger).first()
+    assert (snap.top_category, snap.top_category_pct, snap.mom_direction) == ("Travel", 37.5, None)
+    assert "Spend matched the month before." in narrative.highlights_text(ledger).first().highlights
 
 
 def test_change_labels(spark, tables_dir_01):
@@ -74,9 +123,10 @@ def test_change_labels(spark, tables_dir_01):
 
 def test_pooled_report_and_snapshot(spark, tables_dir):
     ledger = read_ledger(spark, tables_dir)
-    rep = report.kpi_report(ledger, by=()).collect()
-    assert len(rep) == 1
-    assert rep[0].summary.total_spend > 0 and rep[0].outlier_points.points > 0
+    sections = Counter(r.section for r in report.kpi_report(ledger, by=()).collect())
+    series = ledger.where("amount < 0 AND recurring_id IS NOT NULL").select("user_id", "recurring_id").distinct()
+    assert sections["summary"] == 1 and sections["recurring"] == min(10, series.count())
+    assert sections["outlier_points"] == ledger.where("amount < 0").count()
     snap = narrative.kpi_snapshot(ledger, by=()).collect()
     assert len(snap) == 1 and snap[0].period_label
     text = narrative.highlights_text(ledger, by=()).collect()[0].highlights
