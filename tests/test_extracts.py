@@ -2,8 +2,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerlens.operators import sampling as S
 from ledgerlens.plans import extract_jobs as J
+from ledgerlens.plans import quality_jobs
 from ledgerlens.schema import LEDGER_COLUMNS
 from ledgerlens.sources.tables import read_ledger
 from oracle import assert_same_rows, duck_rows
@@ -116,3 +119,17 @@ def test_enrich_matches_sql(spark, tables_dir_01, tmp_path):
 def test_write_ledger_csv_and_export_match_sql(spark, tables_dir_01, tmp_path):
     assert_same_rows(J.write_ledger_csv(spark, tables_dir_01, out_dir=str(tmp_path / "w")), tables_dir_01, J.WRITE_LEDGER_CSV_SQL)
     assert_same_rows(J.export_view_csv(spark, tables_dir_01, out_dir=str(tmp_path / "x")), tables_dir_01, J.EXPORT_VIEW_CSV_SQL)
+
+
+def test_text_with_line_breaks_stays_one_row(spark, tables_dir, tmp_path):
+    ledger = read_ledger(spark, tables_dir).withColumn("notes", F.lit("first line\nsecond line"))
+    ledger.write.parquet(str(tmp_path / "txn_ledger.parquet"))
+    rows = J.two_month_extract(spark, str(tmp_path))
+    assert rows.count() == J.two_month_extract(spark, tables_dir).count() > 0
+    assert rows.where("user_id IS NULL OR notes <> 'first line\\nsecond line'").isEmpty()
+
+
+def test_ledger_without_rows(spark, tables_dir, tmp_path):
+    read_ledger(spark, tables_dir).limit(0).write.parquet(str(tmp_path / "txn_ledger.parquet"))
+    assert J.enrich_ledger(spark, str(tmp_path)).isEmpty()
+    assert quality_jobs.dedupe_ledger(spark, str(tmp_path)).isEmpty()
