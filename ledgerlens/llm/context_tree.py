@@ -6,12 +6,15 @@ followed; its Krichevsky-Trofimov estimate turns counts into a probability. A
 node's weighted probability is the mean of its own estimate and the product of
 its children's, so the mix over all depths follows from the counts alone.
 
-Contexts end at the start of the word. A word's cost therefore doesn't depend
-on its neighbours, and the model learns and scores distinct words, weighted by
-their counts, instead of every position of the corpus.
+Contexts end at the start of the word. The last two bytes that a context sees,
+beyond all others, are the text's *sign*: the ending that most of its words
+have, which tells languages and kinds of text apart. A word's cost therefore
+depends on its text's sign, not on its neighbours, and the model learns and
+scores distinct words under each sign, weighted by their counts, instead of
+every position of the corpus.
 
 A byte in its context is one integer, the *gram*: the byte itself lowest, then
-the bytes before it, nearest first. Grams that share their two nearest context
+the bytes before it, nearest first, then the sign. Grams that share their two nearest context
 bytes form a *limb* of the tree, which one task can weigh by itself. Only the
 two depths above the limbs need sums over the corpus; those nodes number
 65,536 at most.
@@ -20,9 +23,14 @@ two depths above the limbs need sums over the corpus; those nodes number
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-#: Bytes of context.
+#: Bytes of a word that a context sees.
 DEPTH = 5
+#: Bytes of the text's sign, seen last of all.
+SIGN = 2
+#: Context bytes of the tree's nodes below the trunk, deepest first.
+LEVELS = (DEPTH + SIGN, *range(DEPTH, 1, -1))
 #: Stands before every word, and after it as its last byte.
 GAP = 0x20
 #: A text's last word: this byte alone.
@@ -30,8 +38,11 @@ END = b"\n"
 _LN2 = np.log(2)
 
 
-def word_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The grams of all words, end to end, and the index of each word's first one."""
+def word_grams(data: np.ndarray, offsets: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of all words, end to end, and the index of each word's first one.
+
+    ``signs`` holds the sign of each word's text.
+    """
     size = np.diff(offsets)
     ends = (size == 1) & (data[np.minimum(offsets[:-1], len(data) - 1)] == END[0])
     length = np.where(ends, 1, size + 1)
@@ -47,7 +58,25 @@ def word_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
         before = np.concatenate([np.zeros(d, np.uint8), symbol[:-d]])[: len(symbol)]
         before = np.where(place >= d, before, np.where(place == d - 1, GAP, 0))
         gram |= before.astype(np.uint64) << np.uint64(8 * d)
-    return gram, first
+    return gram | np.repeat(signs.astype(np.uint64) << np.uint64(8 * (DEPTH + 1)), length), first
+
+
+def text_signs(words: pa.Array, first: np.ndarray) -> np.ndarray:
+    """Each text's commonest two last bytes of a word, as a number; ties to the largest, no words give 0.
+
+    ``first`` is the index of each text's first word; the last word of each is :data:`END` and doesn't count.
+    """
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+    data, signs = np.frombuffer(words.buffers()[2], np.uint8), np.zeros(len(first) - 1, np.uint16)
+    counted = np.ones(len(words), bool)
+    counted[first[1:] - 1] = False
+    last, size = offsets[1:][counted] - 1, np.diff(offsets)[counted]
+    ending = data[last].astype(np.int64) << 8 | np.where(size > 1, data[last - 1], 0)
+    text = np.repeat(np.arange(len(signs)), np.diff(first) - 1)
+    key, times = np.unique(text << 16 | ending, return_counts=True)
+    order = np.lexsort((key, times, key >> 16))
+    signs[key[order] >> 16] = key[order] & 0xFFFF  # the last of a text's endings stays
+    return signs
 
 
 def _context_mask(depth: int) -> np.uint64:
@@ -92,13 +121,13 @@ def mix(own: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Limbs:
-    """The nodes of depths 2 to :data:`DEPTH` over learned grams with their counts."""
+    """The nodes of all :data:`LEVELS` over learned grams with their counts."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
         grams, counts = grams[counts > 0], counts[counts > 0].astype(np.float64)
         self.levels: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         below = None
-        for depth in range(DEPTH, 1, -1):
+        for depth in LEVELS:
             nodes = np.concatenate([_decision(grams, bit, depth) for bit in range(8)])
             ones = np.concatenate([_answer(grams, bit) for bit in range(8)])
             nodes, index = np.unique(nodes, return_inverse=True)
@@ -132,7 +161,7 @@ class Limbs:
         out = np.zeros(len(grams))
         for bit in range(8):
             p = np.full(len(grams), np.nan)
-            for depth in range(DEPTH, 1, -1):
+            for depth in LEVELS:
                 nodes, estimate, weight = self.levels[depth]
                 if not len(nodes):
                     continue

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.context_tree import END, Limbs, limb, trunk, word_grams
+from ledgerlens.llm.context_tree import END, SIGN, Limbs, limb, text_signs, trunk, word_grams
 from ledgerlens.llm.tables import stored
 from ledgerlens.llm.word_table import (
     ANSWER_SCHEMA,
@@ -28,32 +28,65 @@ from ledgerlens.llm.word_table import (
 from ledgerlens.llm.words import lower_words
 
 _LN2, _LN10 = np.log(2), np.log(10)
+#: Texts that every possible sign counts besides those learned.
+_UNSEEN = 2**-12
+
+
+def _signed_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts and each text's first position; every word begins with its text's sign."""
+    words, first = lower_words(texts, END)
+    signs = np.repeat(text_signs(words, first), np.diff(first)).astype("<u2")
+    edges = np.arange(len(signs) + 1, dtype=np.int64) * SIGN
+    signs = pa.Array.from_buffers(pa.large_binary(), len(signs), [None, pa.py_buffer(edges), pa.py_buffer(signs)])
+    return pc.binary_join_element_wise(signs, words, pa.scalar(b"", pa.large_binary())), first
+
+
+def _parted(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The signs of signed words, and the words without them."""
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+    data, begin = np.frombuffer(words.buffers()[2], np.uint8), offsets[:-1]
+    plain = np.ones(offsets[-1], bool)
+    plain[: offsets[0]] = False
+    plain[begin] = plain[begin + 1] = False
+    edges = offsets - offsets[0] - SIGN * np.arange(len(offsets))
+    rest = [None, pa.py_buffer(edges), pa.py_buffer(data[: offsets[-1]][plain])]
+    return data[begin] | data[begin + 1].astype(np.uint16) << 8, pa.Array.from_buffers(pa.large_binary(), len(words), rest)
 
 
 def _vocabulary(asked: DataFrame) -> DataFrame:
-    """Each distinct word with its learned count; a row holds the words of a bucket."""
+    """Each distinct word under each sign, with its learned count there (``n``) and under all signs (``all``).
+
+    A row holds the words of a bucket.
+    """
 
     def count(rows: pa.Table) -> pa.Table:
         entries, _ = gathered(rows)
         coded = entries["word"].combine_chunks().dictionary_encode()
         counts = np.bincount(coded.indices.to_numpy(), entries["n"].to_numpy(), len(coded.dictionary)).astype(np.int64)
-        packed = to_bytes(word=coded.dictionary, n=pa.array(counts))
-        columns = (rows["bucket"][0].as_py(), int(counts.sum()), int((counts > 0).sum()), packed)
-        return pa.table([pa.array([c]) for c in columns], names=["bucket", "tokens", "distinct", "words"])
+        plain = _parted(coded.dictionary)[1].dictionary_encode()
+        total = np.bincount(plain.indices.to_numpy(), counts, len(plain.dictionary)).astype(np.int64)
+        packed = to_bytes(word=coded.dictionary, n=pa.array(counts), all=pa.array(total[plain.indices.to_numpy()]))
+        texts = total[plain.dictionary.to_numpy(zero_copy_only=False) == END].sum()
+        columns = (rows["bucket"][0].as_py(), int(counts.sum()), int((total > 0).sum()), int(texts), packed)
+        return pa.table([pa.array([c]) for c in columns], names=["bucket", "tokens", "distinct", "texts", "words"])
 
-    return asked.groupBy("bucket").applyInArrow(count, "bucket long, tokens long, distinct long, words binary")
+    return asked.groupBy("bucket").applyInArrow(count, "bucket long, tokens long, distinct long, texts long, words binary")
 
 
 def _grams_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct grams of distinct words, each position's gram, and each word's first position."""
+    """Distinct grams of distinct signed words, each position's gram, and each word's first position."""
     words = words.combine_chunks() if isinstance(words, pa.ChunkedArray) else words
+    signs, words = _parted(words)
     offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
-    grams, first = word_grams(np.frombuffer(words.buffers()[2], np.uint8), offsets)
+    grams, first = word_grams(np.frombuffer(words.buffers()[2], np.uint8), offsets, signs)
     return *np.unique(grams, return_inverse=True), first
 
 
-def _score_words(vocabulary: DataFrame, partitions: int) -> DataFrame:
-    """Log probability of every word of the vocabulary, under the tree its counts make."""
+def _score_words(vocabulary: DataFrame, texts: int, partitions: int) -> DataFrame:
+    """Log probability of every word of the vocabulary, under the tree its counts make.
+
+    A text's end also pays for its sign, by the share of the ``texts`` learned that have it.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +125,10 @@ def _score_words(vocabulary: DataFrame, partitions: int) -> DataFrame:
         parts = [from_bytes(x.as_buffer()).column(0).to_numpy() for x in answered.sort_by("bucket")["answer"]]
         value[np.argsort(home.astype(np.int64), kind="stable")] = np.concatenate(parts)
         scores = np.add.reduceat(value[at], first[:-1])
-        packed = to_bytes(word=entries.column("word"), n=entries.column("n"), score=pa.array(scores), size=pa.array(np.diff(first)))
+        ends = pc.equal(_parted(entries.column("word"))[1], pa.scalar(END, pa.large_binary()))
+        sign = np.log((entries.column("n").to_numpy() + _UNSEEN) / (texts + _UNSEEN * (1 << 8 * SIGN)))
+        scores = scores + np.where(ends.to_numpy(zero_copy_only=False), sign, 0)
+        packed = to_bytes(word=entries.column("word"), n=entries.column("all"), score=pa.array(scores), size=pa.array(np.diff(first)))
         return pa.table({"bucket": words["bucket"], "scored": pa.array([packed], pa.binary())})
 
     answered = asked.groupBy("bucket").applyInArrow(answer, ANSWER_SCHEMA)
@@ -116,11 +152,11 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     """
     partitions = shuffle_partitions(docs)
     marked = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    blocks = pack_blocks(marked, lambda texts: lower_words(texts, END), partitions, weight="learn")
-    asked = ask(blocks, partitions)
+    blocks = pack_blocks(marked, _signed_words, partitions, weight="learn")
+    asked = ask(blocks, partitions, SIGN)
     vocabulary = stored(_vocabulary(asked), "vocabulary")
-    tokens, distinct = vocabulary.agg(F.sum("tokens"), F.sum("distinct")).first()
-    tokens, distinct = tokens or 0, distinct or 0
+    sums = vocabulary.agg(F.sum("tokens"), F.sum("distinct"), F.sum("texts")).first()
+    tokens, distinct, texts = (n or 0 for n in sums)
 
     def answer(rows: pa.Table, words: pa.Table) -> pa.Table:
         entries, edges = gathered(rows)
@@ -148,7 +184,7 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
             }
         )
 
-    scored = _score_words(vocabulary, partitions)
+    scored = _score_words(vocabulary, texts, partitions)
     answers = asked.groupBy("bucket").cogroup(scored.groupBy("bucket")).applyInArrow(answer, ANSWER_SCHEMA)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long"
-    return join_back(blocks, answers, assemble, f"{schema}, base_score double, score double, bits_per_byte double", partitions)
+    return join_back(blocks, answers, assemble, f"{schema}, base_score double, score double, bits_per_byte double", partitions, SIGN)

@@ -58,17 +58,17 @@ def text_slices(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
         a = b
 
 
-def word_buckets(words: pa.Array, buckets: int) -> np.ndarray:
-    """A bucket for each word from its length, first eight and last eight bytes."""
+def word_buckets(words: pa.Array, buckets: int, skip: int = 0) -> np.ndarray:
+    """A bucket for each word from its length, first eight and last eight bytes, all after ``skip`` bytes."""
     if not len(words):
         return np.zeros(0, np.int64)
     offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
-    data = np.concatenate([np.zeros(8, np.uint8), np.frombuffer(words.buffers()[2], np.uint8), np.zeros(8, np.uint8)])
+    data = np.concatenate([np.zeros(8, np.uint8), np.frombuffer(words.buffers()[2], np.uint8), np.zeros(8 + skip, np.uint8)])
     eight = np.ndarray(shape=(len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
-    size = np.diff(offsets)
+    size = np.diff(offsets) - skip
     unused = (8 * (8 - np.minimum(size, 8))).astype(np.uint64)
     keep = size > 0
-    head = np.where(keep, eight[offsets[:-1] + 8] << np.where(keep, unused, 0), 0)
+    head = np.where(keep, eight[offsets[:-1] + 8 + skip] << np.where(keep, unused, 0), 0)
     tail = np.where(keep, eight[offsets[1:]] >> np.where(keep, unused, 0), 0)
     mixed = (head * np.uint64(0x9E3779B97F4A7C15)) ^ (tail * np.uint64(0xC2B2AE3D27D4EB4F)) ^ size.astype(np.uint64)
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -113,14 +113,17 @@ def pack_blocks(
     return docs.mapInArrow(pack, BLOCK_SCHEMA).repartition(partitions, "block")
 
 
-def ask(blocks: DataFrame, partitions: int) -> DataFrame:
-    """Deal out the entries of every block's dictionary by word: ``bucket``, ``block``, ``asked``."""
+def ask(blocks: DataFrame, partitions: int, skip: int = 0) -> DataFrame:
+    """Deal out the entries of every block's dictionary by word: ``bucket``, ``block``, ``asked``.
+
+    Words equal after their first ``skip`` bytes meet in one bucket.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, packed in zip(batch.column("block").to_pylist(), batch.column("words"), strict=True):
                 entries = from_bytes(packed.as_buffer())
-                yield dealt_rows(entries, word_buckets(entries.column("word"), partitions), block, partitions)
+                yield dealt_rows(entries, word_buckets(entries.column("word"), partitions, skip), block, partitions)
 
     # All columns go in, so that the plan equals join_back's and Spark shuffles the blocks once.
     return blocks.mapInArrow(deal, ASKED_SCHEMA).repartition(partitions, "bucket")
@@ -167,11 +170,12 @@ def join_back(
     assemble: Callable[[pa.RecordBatch, np.ndarray, np.ndarray, pa.Array], pa.Table],
     schema: str,
     partitions: int,
+    skip: int = 0,
 ) -> DataFrame:
     """Give each block's documents their word values.
 
     ``assemble`` gets the documents' columns, the index of each document's
-    first position (and the end), each position's entry, and the entries' values.
+    first position (and the end), each position's entry, and the entries' values. ``skip`` is that of :func:`ask`.
     """
 
     def join(block: pa.Table, answered: pa.Table) -> pa.Table:
@@ -181,7 +185,7 @@ def join_back(
         first = np.concatenate([[0], np.cumsum(docs.column("words").to_numpy())])
         if not len(words):
             return assemble(docs, first, codes, None)
-        order = np.argsort(word_buckets(words, partitions), kind="stable")
+        order = np.argsort(word_buckets(words, partitions, skip), kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         answered = answered.sort_by("bucket").column("answer")
