@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerlens.llm.word_table import text_parts
 from ledgerlens.llm.words import text_buffer
 
 #: Bytes of a q-gram: one 64-bit word, compared exactly.
@@ -163,7 +164,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, edit_share: floa
 
     def scan(items: Items) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in text_parts(batches):
                 found = find_items(batch.column("text"), items)
                 text, item, *rest = zip(*found, strict=True) if found else ((),) * 5
                 columns = [
@@ -185,7 +186,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, *, edit_share: floa
 
     def keep(items: Items) -> object:
         def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in text_parts(batches):
                 mask = np.ones(batch.num_rows, bool)
                 mask[[t for t, *_ in find_items(batch.column("text"), items)]] = False
                 yield batch.filter(pa.array(mask))

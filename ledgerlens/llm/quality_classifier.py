@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import stored
 from ledgerlens.llm.text_stats import STATS, text_stats
+from ledgerlens.llm.word_table import text_parts
 
 FEATURES = ("upper", "symbols", "marks", "bars", "stops", "repeats", "distinct", "words")
 
@@ -119,7 +120,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             x = features(text_stats(batch.column("text")))
             edges = pa.array(np.arange(0, x.size + 1, len(FEATURES), dtype=np.int32))
             yield pa.record_batch(
@@ -153,7 +154,7 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score`` of every row of ``docs``. Null and empty texts count as texts without words."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             columns = [batch.column("doc_id"), pa.array(model.scores(batch.column("text")))]
             yield pa.record_batch(columns, names=["doc_id", "score"])
 
@@ -165,7 +166,7 @@ def good_documents(docs: DataFrame, model: QualityModel, least: float) -> DataFr
     """The rows of ``docs``, all columns, whose text scores ``least`` or more."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             yield batch.filter(pa.array(model.scores(batch.column("text")) >= least))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.tables import stored
+from ledgerlens.llm.word_table import text_parts
 from ledgerlens.llm.words import lower_words
 
 BITS = 64
@@ -22,7 +23,7 @@ BUCKET = 4096
 PLAN_ROWS = 20_000
 #: Cost of comparing two fingerprints, in rows written for a probe.
 COMPARISON = 0.002
-_POSITIONS = 500_000
+_POSITIONS = 250_000
 
 
 def fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
@@ -200,7 +201,7 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, distance: int = 3, gro
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             prints = fingerprints(batch.column("text"), shingle).view(np.int64)
             yield pa.record_batch([batch.column("doc_id"), pa.array(prints)], names=["doc_id", "print"])
 

@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame
 
 #: Text in a block, unless one document has more: bounds a task's memory.
 BLOCK_BYTES = 16 << 20
+#: Text that is measured or searched at once, unless one document has more.
+PART_BYTES = 4 << 20
 BLOCK_SCHEMA = "block long, docs binary, codes binary, words binary"
 ASKED_SCHEMA = "bucket long, block long, asked binary"
 ANSWER_SCHEMA = "bucket long, block long, answer binary"
@@ -58,6 +60,12 @@ def text_slices(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
         a = b
 
 
+def text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded text, so that a task's working memory is bounded too."""
+    for batch in batches:
+        yield from text_slices(batch, PART_BYTES)
+
+
 def word_buckets(words: pa.Array, buckets: int, skip: int = 0) -> np.ndarray:
     """A bucket for each word from its length, first eight and last eight bytes, all after ``skip`` bytes."""
     if not len(words):
