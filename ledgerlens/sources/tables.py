@@ -1,7 +1,7 @@
 """Readers for the ledger tables stored as Parquet under one folder.
 
-The folder holds ``txn_ledger``, ``ledger_staging``, ``accounts`` and
-``merchant_catalogue`` (one Parquet dataset each). Readers only declare the scan;
+The folder holds ``txn_ledger``, ``ledger_staging``, ``accounts``,
+``card_register`` and ``merchant_catalogue`` (one Parquet dataset each). Readers only declare the scan;
 Spark prunes columns and pushes filters into it.
 """
 
@@ -16,6 +16,7 @@ from ..schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 LEDGER = "txn_ledger"
 STAGING = "ledger_staging"
 ACCOUNTS = "accounts"
+CARD_REGISTER = "card_register"
 CATALOGUE = "merchant_catalogue"
 
 
@@ -43,6 +44,11 @@ def read_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ACCOUNTS)
 
 
+def read_card_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cards of every account, each with its day of issue and of cancellation."""
+    return read_table(spark, tables_dir, CARD_REGISTER)
+
+
 def read_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merchant dimension."""
     return read_table(spark, tables_dir, CATALOGUE)

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("txn_ledger", "ledger_staging", "accounts", "merchant_catalogue")
+TABLES = ("txn_ledger", "ledger_staging", "accounts", "card_register", "merchant_catalogue")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
