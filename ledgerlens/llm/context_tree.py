@@ -6,12 +6,10 @@ followed; its Krichevsky-Trofimov estimate turns counts into a probability. A
 node's weighted probability is the mean of its own estimate and the product of
 its children's, so the mix over all depths follows from the counts alone.
 
-Contexts end at the start of the word. The last two bytes that a context sees,
-beyond all others, are the text's *sign*: the ending that most of its words
-have, which tells languages and kinds of text apart. A word's cost therefore
-depends on its text's sign, not on its neighbours, and the model learns and
-scores distinct words under each sign, weighted by their counts, instead of
-every position of the corpus.
+A text is its words with a gap between them. Contexts run over the gaps into the
+words before, so a text's cost depends on the order of its words. The last two
+bytes that a context sees, beyond all others, are the text's *sign*: the ending
+that most of its words have, which tells languages and kinds of text apart.
 
 A byte in its context is one integer, the *gram*: the byte itself lowest, then
 the bytes before it, nearest first, then the sign. Grams that share their two nearest context
@@ -25,40 +23,38 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of a word that a context sees.
+#: Bytes before a byte that its context sees.
 DEPTH = 5
 #: Bytes of the text's sign, seen last of all.
 SIGN = 2
 #: Context bytes of the tree's nodes below the trunk, deepest first.
 LEVELS = (DEPTH + SIGN, *range(DEPTH, 1, -1))
-#: Stands before every word, and after it as its last byte.
+#: Stands between words, and before a text's first.
 GAP = 0x20
 #: A text's last word: this byte alone.
 END = b"\n"
 _LN2 = np.log(2)
 
 
-def word_grams(data: np.ndarray, offsets: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The grams of all words, end to end, and the index of each word's first one.
+def text_grams(words: pa.Array, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of all texts, end to end, and the index of each text's first one.
 
-    ``signs`` holds the sign of each word's text.
+    ``first`` is the index of each text's first word; the last word of each is :data:`END`.
     """
-    size = np.diff(offsets)
-    ends = (size == 1) & (data[np.minimum(offsets[:-1], len(data) - 1)] == END[0])
-    length = np.where(ends, 1, size + 1)
-    first = np.concatenate([[0], np.cumsum(length)])
-    # Bytes of all words with a gap after each; the gap before a word is not a symbol of it.
-    symbol = np.full(first[-1], GAP, np.uint8)
-    inside = np.ones(first[-1], bool)
-    inside[first[1:][~ends] - 1] = False
-    symbol[inside] = data[offsets[0] : offsets[-1]]
-    place = np.arange(first[-1]) - np.repeat(first[:-1], length)
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+    edges, gap = offsets - offsets[0], np.ones(len(words), bool)
+    gap[first[1:] - 1] = False
+    symbol = np.insert(np.frombuffer(words.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], edges[1:][gap], GAP)
+    start = edges[first] + first - np.arange(len(first))
     gram = symbol.astype(np.uint64)
     for d in range(1, DEPTH + 1):
-        before = np.concatenate([np.zeros(d, np.uint8), symbol[:-d]])[: len(symbol)]
-        before = np.where(place >= d, before, np.where(place == d - 1, GAP, 0))
-        gram |= before.astype(np.uint64) << np.uint64(8 * d)
-    return gram | np.repeat(signs.astype(np.uint64) << np.uint64(8 * (DEPTH + 1)), length), first
+        gram[d:] |= symbol[:-d].astype(np.uint64) << np.uint64(8 * d)
+    for place in range(DEPTH):  # nothing is seen of the text before
+        at = start[:-1] + place
+        at = at[at < start[1:]]
+        gram[at] = gram[at] & _context_mask(place) | np.uint64(GAP << 8 * (place + 1))
+    gram |= np.repeat(text_signs(words, first).astype(np.uint64) << np.uint64(8 * (DEPTH + 1)), np.diff(start))
+    return gram, start
 
 
 def text_signs(words: pa.Array, first: np.ndarray) -> np.ndarray:

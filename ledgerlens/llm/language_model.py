@@ -10,129 +10,130 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.context_tree import END, SIGN, Limbs, limb, text_signs, trunk, word_grams
+from ledgerlens.llm.context_tree import DEPTH, END, SIGN, Limbs, limb, text_grams, trunk
 from ledgerlens.llm.tables import stored
 from ledgerlens.llm.word_table import (
     ANSWER_SCHEMA,
     ASKED_SCHEMA,
+    PART_BYTES,
     answer_rows,
-    ask,
     dealt_rows,
     from_bytes,
     gathered,
-    join_back,
     pack_blocks,
     shuffle_partitions,
-    to_bytes,
+    word_buckets,
 )
 from ledgerlens.llm.words import lower_words
 
 _LN2, _LN10 = np.log(2), np.log(10)
 #: Texts that every possible sign counts besides those learned.
 _UNSEEN = 2**-12
+_SIGNS = 1 << 8 * SIGN
+_SIGN_PLACE = np.uint64(8 * (DEPTH + 1))
 
 
-def _signed_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts and each text's first position; every word begins with its text's sign."""
-    words, first = lower_words(texts, END)
-    signs = np.repeat(text_signs(words, first), np.diff(first)).astype("<u2")
-    edges = np.arange(len(signs) + 1, dtype=np.int64) * SIGN
-    signs = pa.Array.from_buffers(pa.large_binary(), len(signs), [None, pa.py_buffer(edges), pa.py_buffer(signs)])
-    return pc.binary_join_element_wise(signs, words, pa.scalar(b"", pa.large_binary())), first
+def _distinct(grams: np.ndarray) -> np.ndarray:
+    grams = np.sort(grams)
+    return grams[np.flatnonzero(np.diff(grams, prepend=~grams[:1]))]
 
 
-def _parted(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The signs of signed words, and the words without them."""
-    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
-    data, begin = np.frombuffer(words.buffers()[2], np.uint8), offsets[:-1]
-    plain = np.ones(offsets[-1], bool)
-    plain[: offsets[0]] = False
-    plain[begin] = plain[begin + 1] = False
-    edges = offsets - offsets[0] - SIGN * np.arange(len(offsets))
-    rest = [None, pa.py_buffer(edges), pa.py_buffer(data[: offsets[-1]][plain])]
-    return data[begin] | data[begin + 1].astype(np.uint16) << 8, pa.Array.from_buffers(pa.large_binary(), len(words), rest)
+def _gram_parts(first: np.ndarray, codes: np.ndarray, words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """A block's texts in parts of bounded size: which they are, their grams, and each one's first gram."""
+    size = pc.binary_length(words).to_numpy(zero_copy_only=False) + 1
+    ends = np.cumsum(np.add.reduceat(size[codes], first[:-1]))
+    a = 0
+    while a < len(ends):
+        b = max(a + 1, int(np.searchsorted(ends, (ends[a - 1] if a else 0) + PART_BYTES, "right")))
+        yield slice(a, b), *text_grams(words.take(pa.array(codes[first[a] : first[b]])), first[a : b + 1] - first[a])
+        a = b
 
 
-def _vocabulary(asked: DataFrame) -> DataFrame:
-    """Each distinct word under each sign, with its learned count there (``n``) and under all signs (``all``).
+def _opened(docs: pa.Scalar, codes: pa.Scalar, words: pa.Scalar) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, pa.RecordBatch]:
+    """A block's documents, each one's first position, every position's word, and the words."""
+    docs, codes, words = (from_bytes(x.as_buffer()) for x in (docs, codes, words))
+    return docs, np.concatenate([[0], np.cumsum(docs.column("words").to_numpy())]), codes.column(0).to_numpy(), words
 
-    A row holds the words of a bucket.
-    """
 
-    def count(rows: pa.Table) -> pa.Table:
-        entries, _ = gathered(rows)
-        coded = entries["word"].combine_chunks().dictionary_encode()
-        counts = np.bincount(coded.indices.to_numpy(), entries["n"].to_numpy(), len(coded.dictionary)).astype(np.int64)
-        plain = _parted(coded.dictionary)[1].dictionary_encode()
-        total = np.bincount(plain.indices.to_numpy(), counts, len(plain.dictionary)).astype(np.int64)
-        packed = to_bytes(word=coded.dictionary, n=pa.array(counts), all=pa.array(total[plain.indices.to_numpy()]))
-        texts = total[plain.dictionary.to_numpy(zero_copy_only=False) == END].sum()
-        columns = (rows["bucket"][0].as_py(), int(counts.sum()), int((total > 0).sum()), int(texts), packed)
-        return pa.table([pa.array([c]) for c in columns], names=["bucket", "tokens", "distinct", "texts", "words"])
+def _gram_buckets(grams: np.ndarray, partitions: int) -> np.ndarray:
+    """A bucket for each gram by its limb; they follow those of the words."""
+    return ((limb(grams) * np.uint64(0x9E3779B1) >> np.uint64(7)) % np.uint64(partitions)).astype(np.int64) + partitions
 
-    return asked.groupBy("bucket").applyInArrow(count, "bucket long, tokens long, distinct long, texts long, words binary")
 
+def _ask(blocks: DataFrame, partitions: int) -> DataFrame:
+    """Deal out every block's distinct words and distinct grams, each with its learned count ``n``."""
 
-def _grams_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct grams of distinct signed words, each position's gram, and each word's first position."""
-    words = words.combine_chunks() if isinstance(words, pa.ChunkedArray) else words
-    signs, words = _parted(words)
-    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
-    grams, first = word_grams(np.frombuffer(words.buffers()[2], np.uint8), offsets, signs)
-    return *np.unique(grams, return_inverse=True), first
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, *packed in zip(*(batch.column(c) for c in ("block", "docs", "codes", "words")), strict=True):
+                docs, first, codes, words = _opened(*packed)
+                yield dealt_rows(words, word_buckets(words.column("word"), partitions), block.as_py(), partitions)
+                learn = docs.column("learn").to_numpy(zero_copy_only=False)
+                distinct, learned = [], []
+                for texts, grams, start in _gram_parts(first, codes, words.column("word")):
+                    distinct.append(_distinct(grams))
+                    learned.append(np.unique(grams[np.repeat(learn[texts], np.diff(start))], return_counts=True))
+                grams = _distinct(np.concatenate(distinct))
+                known, times = (np.concatenate(x) for x in zip(*learned, strict=True))
+                n = np.bincount(np.searchsorted(grams, known), times, len(grams)).astype(np.int64)
+                rows = pa.record_batch([pa.array(grams), pa.array(n)], names=["gram", "n"])
+                yield dealt_rows(rows, _gram_buckets(grams, partitions), block.as_py(), 2 * partitions)
+
+    return stored(blocks.mapInArrow(deal, ASKED_SCHEMA), "asked")
+
+
+def _count_words(asked: DataFrame) -> tuple[int, int, DataFrame]:
+    """Learned words, distinct ones among them, and each block's answers: the learned count of its words."""
+
+    def counted(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        entries, edges = gathered(rows)
+        coded = entries["word"].combine_chunks().dictionary_encode()
+        return np.bincount(coded.indices.to_numpy(), entries["n"].to_numpy(), len(coded.dictionary)), coded.indices.to_numpy(), edges
 
+    def total(rows: pa.Table) -> pa.Table:
+        n = counted(rows)[0]
+        return pa.table({"tokens": pa.array([int(n.sum())]), "distinct": pa.array([int((n > 0).sum())])})
 
-def _score_words(vocabulary: DataFrame, texts: int, partitions: int) -> DataFrame:
-    """Log probability of every word of the vocabulary, under the tree its counts make.
+    def answer(rows: pa.Table) -> pa.Table:
+        n, at, edges = counted(rows)
+        return answer_rows(rows, pa.array(n[at]), edges)
 
-    A text's end also pays for its sign, by the share of the ``texts`` learned that have it.
-    """
+    groups = asked.groupBy("bucket")
+    sums = groups.applyInArrow(total, "tokens long, distinct long").agg(F.sum("tokens"), F.sum("distinct")).first()
+    return *(n or 0 for n in sums), groups.applyInArrow(answer, ANSWER_SCHEMA)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bucket, packed in zip(batch.column("bucket").to_pylist(), batch.column("words"), strict=True):
-                entries = from_bytes(packed.as_buffer())
-                grams, at, first = _grams_of(entries.column("word"))
-                counts = np.bincount(at, np.repeat(entries.column("n").to_numpy(), np.diff(first)), len(grams))
-                rows = pa.record_batch([pa.array(grams), pa.array(counts.astype(np.int64))], names=["gram", "n"])
-                home = (limb(grams) * np.uint64(0x9E3779B1) >> np.uint64(7)) % np.uint64(partitions)
-                yield dealt_rows(rows, home.astype(np.int64), bucket, partitions)
-
-    def weigh(rows: pa.Table) -> tuple[Limbs, np.ndarray, np.ndarray, np.ndarray]:
+
+def _weigh_grams(asked: DataFrame) -> tuple[np.ndarray, DataFrame]:
+    """Learned texts of each sign, and each block's answers: the log probability of its grams."""
+
+    def weigh(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         entries, edges = gathered(rows)
         grams, at = np.unique(entries["gram"].to_numpy(), return_inverse=True)
-        return Limbs(grams, np.bincount(at, entries["n"].to_numpy(), len(grams))), grams, at, edges
+        return grams, np.bincount(at, entries["n"].to_numpy(), len(grams)), at, edges
 
     def root(rows: pa.Table) -> pa.Table:
-        return pa.table([pa.array(c) for c in weigh(rows)[0].roots()], names=["node", "zeros", "ones", "below"])
-
-    asked = vocabulary.select("bucket", "words").mapInArrow(deal, ASKED_SCHEMA).repartition(partitions, "bucket")
-    asked = stored(asked, "grams")
-    roots = asked.groupBy("bucket").applyInArrow(root, "node long, zeros double, ones double, below double")
-    roots = roots.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below")))  # 65,536 rows at most
-    roots = np.array([tuple(r) for r in roots.collect()]).reshape(-1, 4).T
-    top = trunk(roots[0].astype(np.int64), *roots[1:])
+        grams, counts, _, _ = weigh(rows)
+        ends = (grams & np.uint64(0xFF) == END[0]) & (counts > 0)
+        # Every text has one end, so ends count texts; their rows follow the 65,536 nodes.
+        none = np.zeros(np.count_nonzero(ends))
+        texts = ((grams[ends] >> _SIGN_PLACE).astype(np.int64) + (1 << 16), counts[ends], none, none)
+        columns = [np.concatenate(c) for c in zip(Limbs(grams, counts).roots(), texts, strict=True)]
+        return pa.table([pa.array(c) for c in columns], names=["node", "zeros", "ones", "below"])
+
+    groups = asked.groupBy("bucket")
+    roots = groups.applyInArrow(root, "node long, zeros double, ones double, below double")
+    roots = roots.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below")))  # 131,072 rows at most
+    roots = np.array([tuple(r) for r in roots.collect()]).reshape(-1, 4)
+    signs = roots[:, 0] >= 1 << 16
+    texts = np.bincount(roots[signs, 0].astype(np.int64) - (1 << 16), roots[signs, 1], _SIGNS)
+    nodes, *sums = roots[~signs].T
+    top = trunk(nodes.astype(np.int64), *sums)
 
     def answer(rows: pa.Table) -> pa.Table:
-        limbs, grams, at, edges = weigh(rows)
-        return answer_rows(rows, pa.array(limbs.log_probability(grams, top)[at]), edges)
-
-    def add_up(words: pa.Table, answered: pa.Table) -> pa.Table:
-        entries = from_bytes(words["words"][0].as_buffer())
-        grams, at, first = _grams_of(entries.column("word"))
-        home = (limb(grams) * np.uint64(0x9E3779B1) >> np.uint64(7)) % np.uint64(partitions)
-        value = np.empty(len(grams))
-        parts = [from_bytes(x.as_buffer()).column(0).to_numpy() for x in answered.sort_by("bucket")["answer"]]
-        value[np.argsort(home.astype(np.int64), kind="stable")] = np.concatenate(parts)
-        scores = np.add.reduceat(value[at], first[:-1])
-        ends = pc.equal(_parted(entries.column("word"))[1], pa.scalar(END, pa.large_binary()))
-        sign = np.log((entries.column("n").to_numpy() + _UNSEEN) / (texts + _UNSEEN * (1 << 8 * SIGN)))
-        scores = scores + np.where(ends.to_numpy(zero_copy_only=False), sign, 0)
-        packed = to_bytes(word=entries.column("word"), n=entries.column("all"), score=pa.array(scores), size=pa.array(np.diff(first)))
-        return pa.table({"bucket": words["bucket"], "scored": pa.array([packed], pa.binary())})
-
-    answered = asked.groupBy("bucket").applyInArrow(answer, ANSWER_SCHEMA)
-    return vocabulary.groupBy("bucket").cogroup(answered.groupBy("block")).applyInArrow(add_up, "bucket long, scored binary")
+        grams, counts, at, edges = weigh(rows)
+        return answer_rows(rows, pa.array(Limbs(grams, counts).log_probability(grams, top)[at]), edges)
+
+    return texts, groups.applyInArrow(answer, ANSWER_SCHEMA)
 
 
 def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
@@ -152,39 +153,43 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     """
     partitions = shuffle_partitions(docs)
     marked = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    blocks = pack_blocks(marked, _signed_words, partitions, weight="learn")
-    asked = ask(blocks, partitions, SIGN)
-    vocabulary = stored(_vocabulary(asked), "vocabulary")
-    sums = vocabulary.agg(F.sum("tokens"), F.sum("distinct"), F.sum("texts")).first()
-    tokens, distinct, texts = (n or 0 for n in sums)
-
-    def answer(rows: pa.Table, words: pa.Table) -> pa.Table:
-        entries, edges = gathered(rows)
-        scored = from_bytes(words["scored"][0].as_buffer())
-        at = pc.index_in(entries["word"].combine_chunks(), scored.column("word"))
-        value = pa.StructArray.from_arrays([scored.column(c) for c in ("n", "score", "size")], ["n", "score", "size"])
-        return answer_rows(rows, value.take(at), edges)
-
-    def assemble(rows: pa.RecordBatch, first: np.ndarray, codes: np.ndarray, values: pa.Array) -> pa.Table:
-        count, score, size = (values.field(c).to_numpy() for c in ("n", "score", "size"))
+    blocks = pack_blocks(marked, lambda texts: lower_words(texts, END), partitions, weight="learn")
+    asked = _ask(blocks, partitions)
+    tokens, distinct, counts = _count_words(asked.where(F.col("bucket") < partitions))
+    texts, weights = _weigh_grams(asked.where(F.col("bucket") >= partitions))
+    sign_cost = np.log((texts + _UNSEEN) / (texts.sum() + _UNSEEN * _SIGNS))
+
+    def join(block: pa.Table, answered: pa.Table) -> pa.Table:
+        docs, first, codes, words = _opened(*(block[c][0] for c in ("docs", "codes", "words")))
+        parts = [(grams, start) for _, grams, start in _gram_parts(first, codes, words.column("word"))]
+        known = _distinct(np.concatenate([_distinct(grams) for grams, _ in parts]))
+        home = np.concatenate([word_buckets(words.column("word"), partitions), _gram_buckets(known, partitions)])
+        value = np.empty(len(home))
+        answers = [from_bytes(x.as_buffer()).column("value").to_numpy() for x in answered.sort_by("bucket")["answer"]]
+        value[np.argsort(home, kind="stable")] = np.concatenate(answers)
+        count, weight = value[: len(words)], value[len(words) :]
         base = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        sums = {
-            name: np.add.reduceat(x[codes], first[:-1])
-            for name, x in (("known", (count > 0).astype(np.int64)), ("base", base), ("score", score), ("size", size))
-        }
+        score = np.concatenate(
+            [
+                np.add.reduceat(weight[np.searchsorted(known, grams)], start[:-1])
+                + sign_cost[(grams[start[:-1]] >> _SIGN_PLACE).astype(np.int64)]
+                for grams, start in parts
+            ]
+        )
+        size = np.concatenate([np.diff(start) for _, start in parts])
         return pa.table(
             {
-                "doc_id": rows.column("doc_id"),
+                "doc_id": docs.column("doc_id"),
                 "n_tokens": pa.array(np.diff(first)),
-                "n_known": pa.array(sums["known"]),
-                "train_tokens": pa.array(np.full(rows.num_rows, tokens)),
-                "base_score": pa.array(sums["base"]),
-                "score": pa.array(sums["score"] / _LN10),
-                "bits_per_byte": pa.array(-sums["score"] / _LN2 / sums["size"]),
+                "n_known": pa.array(np.add.reduceat((count > 0).astype(np.int64)[codes], first[:-1])),
+                "train_tokens": pa.array(np.full(len(docs), tokens)),
+                "base_score": pa.array(np.add.reduceat(base[codes], first[:-1])),
+                "score": pa.array(score / _LN10),
+                "bits_per_byte": pa.array(-score / _LN2 / size),
             }
         )
 
-    scored = _score_words(vocabulary, texts, partitions)
-    answers = asked.groupBy("bucket").cogroup(scored.groupBy("bucket")).applyInArrow(answer, ANSWER_SCHEMA)
+    answers = counts.unionAll(weights)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long"
-    return join_back(blocks, answers, assemble, f"{schema}, base_score double, score double, bits_per_byte double", partitions, SIGN)
+    schema = f"{schema}, base_score double, score double, bits_per_byte double"
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, schema)
