@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +23,8 @@ WEAK = {
     "opaque": re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9A-Z+/_-]{0,40}[a-z])[A-Za-z0-9+/_-]{24,}=*"),
     "endpoint": re.compile(r"""https?://[^\s"'<>]+|(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?::\d+)?(?![\d.])"""),
 }
+#: A URL with a name and password before its host is a whole credential.
+_LOGIN_URL = re.compile(r"https?://[^\s/?#@:]*:[^\s/?#@]+@")
 KINDS = (*SURE, *WEAK)
 #: What each kind contributes to a credential, and the parts that complete it.
 _PART = {"assign": "secret", "hex": "secret", "opaque": "secret", "access": "name", "login": "name", "endpoint": "place"}
@@ -43,8 +45,9 @@ def sure_spans(text: str) -> list[Span]:
 def linked_spans(text: str, sure: list[Span]) -> list[Span]:
     """Weak matches outside the sure ones that a complementary part in their scope completes.
 
-    Parts of each role are sorted by place, so a part's partners are the
-    neighbours of its own place: an interval join in one pass.
+    A URL's own path is no second part: opaque matches inside an endpoint don't
+    count, and partners don't overlap. Parts of each role are sorted by start and
+    by end, so a part's nearest partner on either side takes one binary search.
     """
     taken = sorted(sure)
     weak = []
@@ -55,17 +58,31 @@ def linked_spans(text: str, sure: list[Span]) -> list[Span]:
                 weak.append((*m.span(), kind))
     if not weak:
         return []
+    places = sorted(s for s in weak if s[2] == "endpoint")
+
+    def in_endpoint(span: Span) -> bool:
+        at = bisect_left(places, (span[1],))
+        return at > 0 and places[at - 1][0] <= span[0] and span[1] <= places[at - 1][1]
+
+    weak = [s for s in weak if s[2] != "opaque" or not in_endpoint(s)]
     roles: dict[str, list[Span]] = {"secret": [], "name": [], "place": []}
     for span in sorted(sure + weak):
         roles[_PART[span[2]]].append(span)
+    ends = {role: sorted(end for _, end, _ in spans) for role, spans in roles.items()}
+
+    def near(start: int, end: int) -> bool:
+        return end - start <= SCOPE and "\n\n" not in text[start:end]
 
     def completed(span: Span) -> bool:
-        for role in _COMPLETED_BY[_PART[span[2]]]:
-            at = bisect_left(roles[role], span)
-            for start, end, _ in roles[role][max(0, at - 1) : at + 1]:
-                gap = (end, span[0]) if end <= span[0] else (span[1], start)
-                if gap[1] - gap[0] <= SCOPE and "\n\n" not in text[gap[0] : gap[1]]:
-                    return True
+        start, end, kind = span
+        if kind == "endpoint" and _LOGIN_URL.match(text, start, end):
+            return True
+        for role in _COMPLETED_BY[_PART[kind]]:
+            before, after = bisect_right(ends[role], start), bisect_left(roles[role], (end,))
+            if before and near(ends[role][before - 1], start):
+                return True
+            if after < len(roles[role]) and near(end, roles[role][after][0]):
+                return True
         return False
 
     return [s for s in weak if completed(s)]
