@@ -12,8 +12,8 @@ SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 #: Signals, and the least distance of a threshold from the quartile: guards groups that hardly vary.
 SIGNALS = {"symbol_share": 0.1, "repeat_share": 0.25, "duplicate_line_share": 0.5, "word_length": 6.0}
-#: A group with fewer documents takes its language's thresholds.
-GROUP_ROWS = 200
+#: A group's quartiles are drawn towards its language's as if that many documents more had those.
+LANGUAGE_ROWS = 10
 _SKETCH = 800
 
 
@@ -72,9 +72,10 @@ def adaptive_thresholds(signals: DataFrame, *, spread: float = 4.0) -> DataFrame
     """Upper thresholds of every signal for each ``lang`` and ``source``.
 
     Each group keeps a quantile sketch per signal; sketches of a language's
-    sources merge into the language's, which small groups use. A threshold lies
-    ``spread`` quartile distances, and at least the signal's own distance,
-    above the upper quartile.
+    sources merge into the language's. A group's quartiles are the mean of its own
+    and the language's, where its own weigh more the more documents it has. A
+    threshold lies ``spread`` quartile distances, and at least the signal's own
+    distance, above the upper quartile.
     """
     shares = _shares()
     groups = signals.groupBy("lang", "source").agg(
@@ -85,8 +86,13 @@ def adaptive_thresholds(signals: DataFrame, *, spread: float = 4.0) -> DataFrame
     joined = groups.join(merged, groups.lang.eqNullSafe(merged.of))
 
     def threshold(signal: str) -> Column:
-        sketch = F.when(F.col("n") >= GROUP_ROWS, F.col(signal)).otherwise(F.col(f"all_{signal}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        own = F.col("n") / (F.col("n") + LANGUAGE_ROWS)
+
+        def quantile(q: float) -> Column:
+            group, language = (F.kll_sketch_get_quantile_double(s, F.lit(q)) for s in (signal, f"all_{signal}"))
+            return own * group + (1 - own) * language
+
+        low, high = quantile(0.25), quantile(0.75)
         return F.round(high + F.greatest(spread * (high - low), F.lit(SIGNALS[signal])), 2).alias(f"most_{signal}")
 
     return joined.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *map(threshold, shares))
