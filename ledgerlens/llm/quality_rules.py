@@ -21,8 +21,8 @@ def document_signals(docs: DataFrame) -> DataFrame:
     """Word, symbol and repetition counts of every whole text.
 
     Adds to ``doc_id``, ``lang`` and ``source``: ``n_words``, ``word_chars``,
-    ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier
-    one) and ``n_repeat_words`` (words in eight-word windows that the text
+    ``n_symbols``, ``n_lines`` (lines with a word), ``n_dup_lines`` (those that
+    equal an earlier one) and ``n_repeat_words`` (words in eight-word windows that the text
     holds twice or more). A null text counts as empty.
     """
     text = F.coalesce("text", F.lit(""))
@@ -42,6 +42,7 @@ def document_signals(docs: DataFrame) -> DataFrame:
         *("doc_id", "lang", "source", "n_symbols"),
         count.cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(windows, F.array().cast("array<bigint>")).alias("windows"),
     )
@@ -63,7 +64,7 @@ def _shares() -> dict[str, Column]:
     return {
         "symbol_share": F.col("n_symbols") / chars,
         "repeat_share": F.col("n_repeat_words") / words,
-        "duplicate_line_share": F.col("n_dup_lines") / (F.col("n_dup_lines") + 4),
+        "duplicate_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "word_length": F.col("word_chars") / words,
     }
 
