@@ -15,8 +15,10 @@ from ledgerlens.llm.words import text_buffer
 
 #: Bytes of a q-gram: one 64-bit word, compared exactly.
 Q = 8
-#: Items shorter than this, in bytes, say too little to tell a copy from chance.
+#: Items shorter than this, in bytes, are found only as exact copies between word boundaries.
 LEAST_BYTES = 40
+#: Least and most bytes of a passage: a third of its item within these.
+PASSAGE_BYTES = 64, 256
 #: Bytes of benchmark text that one pass over the documents carries to its tasks.
 PASS_BYTES = 4 << 20
 _POSITIONS = 1 << 22
@@ -30,12 +32,26 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return np.ndarray(shape=(max(0, len(data) - Q + 1),), dtype="<u8", buffer=data, strides=(1,))
 
 
+def _passages(text: np.ndarray) -> list[np.ndarray]:
+    """Stretches of a long item, half overlapping, so that a copy of half the item holds one whole."""
+    size = min(PASSAGE_BYTES[1], max(PASSAGE_BYTES[0], len(text) // 3))
+    if len(text) <= size:
+        return []
+    return [text[a : a + size] for a in (*range(0, len(text) - size, size // 2), len(text) - size)]
+
+
 @dataclass(frozen=True)
 class Items:
-    """Benchmark texts ready for search: their q-grams in order, and where each stands."""
+    """Benchmark texts ready for search: their q-grams in order, and where each stands.
+
+    ``texts`` are the long items, then their passages; ``owner`` is the item of
+    each. ``short`` has the other items, by their number.
+    """
 
     ids: list
+    short: dict[int, np.ndarray]
     texts: list[np.ndarray]
+    owner: list[int]
     budget: np.ndarray
     need: np.ndarray
     grams: np.ndarray
@@ -44,16 +60,54 @@ class Items:
 
     @classmethod
     def build(cls, rows: list[tuple[object, str]], edit_share: float) -> Items:
-        rows = [(i, _lower(np.frombuffer(t.encode(), np.uint8))) for i, t in rows]
-        texts = [t for _, t in rows]
-        size = np.array([len(t) for t in texts])
-        # With more edits than this, a copy might share no q-gram at all.
-        budget = np.minimum((edit_share * size).astype(np.int64), (size - Q) // Q)
-        grams = np.concatenate([_grams(t) for t in texts])
+        lower = [_lower(np.frombuffer(t.encode(), np.uint8)) for _, t in rows]
+        short = {i: np.frombuffer(t.tobytes().strip(), np.uint8) for i, t in enumerate(lower) if len(t) < LEAST_BYTES}
+        whole = [(i, t) for i, t in enumerate(lower) if i not in short]
+        parts = [(i, part) for i, t in whole for part in _passages(t)]
+        owner, texts = [i for i, _ in whole + parts], [t for _, t in whole + parts]
+        size = np.array([len(t) for t in texts], np.int64)
+        # With more edits than this, a copy might share no q-gram at all; a passage's copy keeps about half of them.
+        most = (size - Q) // np.where(np.arange(len(size)) < len(whole), Q, 2 * Q)
+        budget = np.minimum((edit_share * size).astype(np.int64), most)
+        grams = np.concatenate([np.zeros(0, "<u8"), *map(_grams, texts)])
         order = np.argsort(grams, kind="stable")
         item = np.repeat(np.arange(len(texts)), size - Q + 1)[order]
-        place = np.concatenate([np.arange(n) for n in size - Q + 1])[order]
-        return cls([i for i, _ in rows], texts, budget, size - Q + 1 - budget * Q, grams[order], item, place)
+        place = np.concatenate([np.zeros(0, np.int64), *(np.arange(n) for n in size - Q + 1)])[order]
+        need = size - Q + 1 - budget * Q
+        return cls([i for i, _ in rows], {i: t for i, t in short.items() if len(t)}, texts, owner, budget, need, grams[order], item, place)
+
+
+def _exact(data: np.ndarray, offsets: np.ndarray, short: dict[int, np.ndarray]) -> dict[tuple[int, int], tuple[int, int]]:
+    """First byte and end, in its text, of the first exact copy of each short item between word boundaries."""
+    if not short or not len(data):
+        return {}
+    in_word = (data >= 0x80) | np.isin(data, np.frombuffer(b"abcdefghijklmnopqrstuvwxyz0123456789_", np.uint8))
+    grams = _grams(np.concatenate([data, np.zeros(Q, np.uint8)]))
+    heads = np.unique([_grams(t)[0] for t in short.values() if len(t) >= Q]).astype("<u8")
+    starts = np.flatnonzero(np.isin(grams, heads))
+    order = starts[np.argsort(grams[starts], kind="stable")]
+    sorted_heads, found = grams[order], {}
+    for i, item in short.items():
+        size = len(item)
+        if size < Q:
+            value = np.uint64(int.from_bytes(item.tobytes(), "little"))
+            at = np.flatnonzero(grams & np.uint64((1 << 8 * size) - 1) == value)
+        else:
+            own = _grams(item)
+            at = order[slice(*(np.searchsorted(sorted_heads, own[0], side) for side in ("left", "right")))]
+            at = at[at + size <= len(data)]
+            for place in (*range(Q, size - Q, Q), size - Q):
+                at = at[grams[at + place] == own[place]]
+        at = at[at + size <= len(data)]
+        text = np.searchsorted(offsets, at, "right") - 1
+        begin, end = offsets[text], offsets[text + 1]
+        free = (at == begin) | ~(in_word[at - 1] & in_word[at])
+        last = at + size
+        free &= (last == end) | ~(in_word[last - 1] & in_word[np.minimum(last, len(data) - 1)])
+        free &= last <= end
+        for t, a in zip(text[free][::-1].tolist(), (at - begin)[free][::-1].tolist(), strict=True):
+            found[t, i] = a, a + size
+    return found
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
@@ -100,24 +154,30 @@ def find_items(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int,
     Start and end are code points. A copy with at most the item's budget of
     edits keeps that many q-grams in common with it (the q-gram lemma), all on
     neighbouring diagonals; so bands with fewer are passed over, the rest aligned.
+    Where an item isn't found whole, its first passage found counts.
     """
     data, offsets = text_buffer(texts)
-    if len(data) < Q:
-        return []
     data = _lower(data)
+    best: dict[tuple[int, int], tuple[int, int, int]] = {}
+    for (t, i), (start, end) in _exact(data, offsets, items.short).items():
+        points = np.cumsum((data[offsets[t] : offsets[t] + end] & 0xC0) != 0x80)
+        best[t, i] = int(points[start]) - 1, int(points[-1]), 0
+    if len(data) < Q:
+        return [(t, i, *found) for (t, i), found in sorted(best.items())]
     item, diagonal = _shared(data, items)
     step = items.budget[item] + 1
     band = diagonal // step + len(data)  # above zero also where an item would start before the text
     key = np.concatenate([item << 40 | band, item << 40 | (band - 1)])  # bands of two steps, one step apart
     key, count = np.unique(key, return_counts=True)
     key = key[count >= items.need[key >> 40]]
-    best: dict[tuple[int, int], tuple[int, int, int]] = {}
     for i in np.unique(key >> 40):
         step, size = items.budget[i] + 1, len(items.texts[i])
         starts = ((key[key >> 40 == i] & ((1 << 40) - 1)) - len(data)) * step
         # The text that holds the band's middle; its edges bound the alignment.
         home = np.searchsorted(offsets, np.clip(starts + step + size // 2, 0, len(data) - 1), "right") - 1
         for t in np.unique(home):
+            if (int(t), items.owner[i]) in best:
+                continue
             own = starts[home == t] - offsets[t]
             text = data[offsets[t] : offsets[t + 1]]
             a = max(0, own.min())
@@ -128,7 +188,7 @@ def find_items(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int,
                 end = int(min(len(text), own[k] + shift[k] + size))
                 start = max(0, end - size)
                 points = np.cumsum((text[:end] & 0xC0) != 0x80)
-                best[int(t), int(i)] = (int(points[start]) - 1, int(points[-1]), int(edits[k]))
+                best[int(t), items.owner[i]] = (int(points[start]) - 1, int(points[-1]), int(edits[k]))
     return [(t, i, *found) for (t, i), found in sorted(best.items())]
 
 
@@ -137,8 +197,6 @@ def _passes(benchmark: DataFrame, edit_share: float) -> Iterator[Items]:
     rows, size = [], 0
     for row in benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").toLocalIterator():
         length = len(row.text.encode())
-        if length < LEAST_BYTES:
-            continue
         if rows and size + length > PASS_BYTES:
             yield Items.build(rows, edit_share)
             rows, size = [], 0
@@ -156,8 +214,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, edit_share: floa
     for every 4 MB of benchmark text, so the part that travels to tasks stays
     small. Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (code points,
     about) and ``edits``: one row per row of ``docs`` and item found, the best
-    place only. Null and short texts hold nothing; null items and items under 40
-    bytes are never found; an empty benchmark gives no rows.
+    place only. Of a long item that isn't there whole, a passage of a third of it
+    (64 to 256 bytes) is enough, with at most about one edit in 16 bytes; the row
+    then tells the passage's place. Items under 40 bytes count only as exact
+    copies between word boundaries. Null texts hold nothing; null and blank items
+    are never found; an empty benchmark gives no rows.
     """
     doc_id, item_id = (d.schema[c].dataType.simpleString() for d, c in ((docs, "doc_id"), (benchmark, "item_id")))
     schema = f"doc_id {doc_id}, item_id {item_id}, start long, end long, edits long"
