@@ -83,13 +83,8 @@ def cut_words(texts: pa.Array, special: tuple[str, ...] = ()) -> tuple[pa.Array,
     return words, np.searchsorted(starts, offsets)
 
 
-def lower_words(texts: pa.Array, end: bytes | None = None) -> tuple[pa.Array, np.ndarray]:
-    """Words between white space, ASCII letters in lower case, and each text's first word's index.
-
-    With ``end``, that word follows every text's own.
-    """
-    data, offsets = text_buffer(texts)
-    data = np.where((data >= 0x41) & (data <= 0x5A), data + 32, data).astype(np.uint8)
+def _space_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Words between white space in UTF-8 bytes, and the index of each text's first word."""
     space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     edge = np.ones(len(data) + 1, bool)
     edge[1:-1] = space[1:] != space[:-1]
@@ -100,7 +95,21 @@ def lower_words(texts: pa.Array, end: bytes | None = None) -> tuple[pa.Array, np
     pieces = pa.Array.from_buffers(
         pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)]
     )
-    words = pieces.filter(pa.array(word)) if len(data) else pa.array([], pa.large_binary())
+    return (pieces.filter(pa.array(word)) if len(data) else pa.array([], pa.large_binary())), first
+
+
+def space_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words between white space, as they stand, and the index of each text's first word (and the end)."""
+    return _space_words(*text_buffer(texts))
+
+
+def lower_words(texts: pa.Array, end: bytes | None = None) -> tuple[pa.Array, np.ndarray]:
+    """Words between white space, ASCII letters in lower case, and each text's first word's index.
+
+    With ``end``, that word follows every text's own.
+    """
+    data, offsets = text_buffer(texts)
+    words, first = _space_words(np.where((data >= 0x41) & (data <= 0x5A), data + 32, data).astype(np.uint8), offsets)
     if end is not None:
         order = np.insert(np.arange(len(words)), first[1:], len(words))
         words = pa.concat_arrays([words, pa.array([end], pa.large_binary())]).take(pa.array(order))
