@@ -14,7 +14,9 @@ from ledgerlens.llm.quality_classifier import fit_quality, quality_scores
 from ledgerlens.llm.quality_rules import apply_rules
 from ledgerlens.llm.secret_scan import find_secrets
 from ledgerlens.llm.simhash import near_duplicates
+from ledgerlens.llm.token_alignment import align_documents
 from ledgerlens.llm.token_table import id_checksums, write_token_table
+from ledgerlens.llm.url_filter import judge_urls
 from ledgerlens.session import job_dir
 
 #: From this score on, a document counts as good.
@@ -83,3 +85,24 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_secrets(_table(spark, tables_dir, "documents"))
     digest = F.sha2("sure", 256).alias("base_sha256")
     return found.select("doc_id", "n_assign", "n_access", "n_hex", digest, "spans")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how usual each pair of ids is."""
+    paths = (tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return align_documents(_table(spark, tables_dir, "documents"), *paths)
+
+
+#: Crawl list: verdict, host and path. The longest entry that names a page counts.
+CRAWL_LIST = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep every crawled page, by its URL."""
+    return judge_urls(_table(spark, tables_dir, "pages"), CRAWL_LIST)
