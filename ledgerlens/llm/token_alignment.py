@@ -117,12 +117,9 @@ def align_words(tokenizers: Tokenizers, words: pa.Array, *, groups: bool) -> Wor
     return Words(whole, (a_count, b_count), first, links, texts)
 
 
-def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Words of a space and the text, each with the space before it, and each text's first word's index.
-
-    Empty texts have no words.
-    """
-    spaced = pc.binary_join_element_wise("", pc.if_else(pc.equal(texts, ""), None, texts), " ")
+def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words of a space and the text, each with the space before it, and each text's first word's index."""
+    spaced = pc.binary_join_element_wise("", texts, " ")
     words, first = cut_words(spaced)
     data, _ = text_buffer(spaced)
     starts = np.frombuffer(words.buffers()[1], np.int64)[: len(words) + 1] if len(words) else np.zeros(1, np.int64)
@@ -142,11 +139,12 @@ class _Batch:
     """The texts of a batch with their lined-up words."""
 
     def __init__(self, tokenizers: Tokenizers, texts: pa.Array, *, groups: bool = False):
-        words, first = _spaced_words(texts)
+        words, first = spaced_words(texts)
         coded = words.dictionary_encode()
         codes = coded.indices.to_numpy(zero_copy_only=False)
         self.words = align_words(tokenizers, coded.dictionary, groups=groups)
-        readable = _sums(~self.words.whole[codes], first) == 0
+        filled = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False) > 0
+        readable = filled & (_sums(~self.words.whole[codes], first) == 0)
         self.codes = codes[np.repeat(readable, np.diff(first))]
         self.first = np.concatenate([[0], np.cumsum(np.where(readable, np.diff(first), 0))])
 

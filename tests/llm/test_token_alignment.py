@@ -7,9 +7,10 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from ledgerlens.llm.perfect_hash import PerfectHash
-from ledgerlens.llm.token_alignment import Tokenizers, align_documents
+from ledgerlens.llm.token_alignment import Tokenizers, align_documents, spaced_words
 
 #: Made-up texts: odd white space, special tokens' strings, a mark that the piece tokenizer reads as a space.
 TEXTS = [None, "", " ", "  ", "x ", "x  ", "\n a\n  b <|endoftext|> <s> </s>", "a▁b", "é  　 ü x  y", "日本 語 <0x41>"]
@@ -70,3 +71,10 @@ def test_perfect_hash_has_no_gaps_and_knows_its_keys():
     assert sorted(numbers.find(keys[::2])) == list(range(len(keys[::2])))
     assert set(numbers.find(keys[1::2])) == {-1}
     assert len(PerfectHash(keys[:0]).find(keys[:3])) == 3
+
+
+def test_words_of_part_of_a_batch():
+    texts = pa.array(["é" * 9 + f" x{i}" for i in range(50)] + ["", None, "y"])
+    words, first = spaced_words(texts.slice(40))
+    assert [w.as_py().decode() for w in words][-3:] == [" x49", " ", " y"]
+    assert np.diff(first).tolist()[-3:] == [1, 0, 1]
