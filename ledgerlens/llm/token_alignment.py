@@ -32,11 +32,13 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.bpe import byte_pieces
 from ledgerlens.llm.perfect_hash import PerfectHash
 from ledgerlens.llm.tables import stored
-from ledgerlens.llm.word_table import text_parts
+from ledgerlens.llm.word_table import text_slices
 from ledgerlens.llm.words import cut_words, encode_distinct, load_tokenizer, text_buffer
 
 #: Vectors that one task adds up at a time.
 FAN_IN = 16
+#: Text whose distinct words are encoded together, unless one document has more.
+AT_ONCE = 10 << 20
 
 
 class Tokenizers:
@@ -159,7 +161,7 @@ def _pair_counts(docs: DataFrame, paths: tuple[str, str]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = Tokenizers(*paths)
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for part in text_parts(batches):
+        for part in (part for batch in batches for part in text_slices(batch, AT_ONCE)):
             batch = _Batch(tokenizers, part.column("text"))
             times = np.bincount(batch.codes, minlength=len(batch.words.whole))
             times = np.repeat(times, np.diff(batch.words.first))
@@ -225,7 +227,7 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFra
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers, (numbers, counts, best) = Tokenizers(*paths), table.value
-        for part in text_parts(batches):
+        for part in (part for batch in batches for part in text_slices(batch, AT_ONCE)):
             batch = _Batch(tokenizers, part.column("text"), groups=True)
             words = batch.words
             at = numbers.find(words.links)
