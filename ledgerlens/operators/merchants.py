@@ -21,7 +21,7 @@ def catalogue_by_key(catalogue: DataFrame) -> DataFrame:
     keyed = catalogue.withColumn("merchant_key", merchant_key("merchant_name"))
     first = F.min_by(F.struct(*[F.col(c) for c in CATALOGUE_ATTRIBUTES]), F.col("merchant_name")).alias("__a")
     return keyed.groupBy("merchant_key").agg(first).select(
-        "merchant_key", *[F.col(f"__a.{c}").alias(f"cat_{c}") for c in CATALOGUE_ATTRIBUTES]
+        "merchant_key", F.lit(True).alias("matched"), *[F.col(f"__a.{c}").alias(f"cat_{c}") for c in CATALOGUE_ATTRIBUTES]
     )
 
 
@@ -29,7 +29,7 @@ def name_matches(df: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each distinct ledger merchant name with its key and catalogue attributes."""
     names = df.select("merchant_name").distinct().withColumn("merchant_key", merchant_key("merchant_name"))
     return names.join(catalogue_by_key(catalogue), "merchant_key", "left").withColumn(
-        "matched", F.col("cat_mcc").isNotNull()
+        "matched", F.coalesce("matched", F.lit(False))
     )
 
 

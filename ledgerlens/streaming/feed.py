@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import dates
-from ..operators._scope import ledger_chunks, null_safe_join, ordered_running
+from ..operators._scope import arrival_chunks, ledger_chunks, null_safe_join, ordered_running
 from ..schema import DELIVERED_SCHEMA, DELIVERY_COLUMNS, LEDGER_COLUMNS, MONEY, MONEY_SUM, ledger_order
 from ..sources.sinks import read_if_exists
 
@@ -242,11 +242,10 @@ def merchant_alerts(
         instants = debits.groupBy(*keys, "loaded_at").agg(
             F.count(F.lit(1)).alias("__in"), F.sum(x).cast(big).alias("__is1"), F.sum(x * x).cast(big).alias("__is2")
         )
-        minute = F.coalesce(F.date_trunc("minute", "loaded_at"), F.lit("0001-01-01 00:00:00").cast("timestamp"))
         running = ordered_running(
             instants,
             by=keys,
-            chunks=[("__c_minute", minute)],
+            chunks=arrival_chunks(),
             order=[F.col("loaded_at").asc_nulls_first()],
             totals={"bn": F.col("__in"), "bs1": F.col("__is1"), "bs2": F.col("__is2")},
         ).select(*keys, "loaded_at", "bn", "bs1", "bs2")
