@@ -7,10 +7,12 @@ invalid ones keep their text with the first rule they break.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schema import LEDGER_COLUMNS, LEDGER_TYPES, MONEY
+from ..schema import LEDGER_COLUMNS, LEDGER_TYPES, MONEY, STAGING_SCHEMA
 
 CURRENCIES = ("GBP", "EUR", "USD")
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
@@ -31,6 +33,16 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     return named.select(F.sha2(content, 256).alias("line_id"), "source_file", *LEDGER_COLUMNS)
 
 
+def read_numbered_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Read header CSV export files whose lines carry a ``line_id`` before the ledger fields.
+
+    Each file lies in a folder ``source_file=<name>`` under ``path``. Quotes are
+    doubled inside quoted fields, which may hold commas and line breaks.
+    """
+    reader = spark.read.schema(STAGING_SCHEMA).options(header=True, multiLine=True, quote='"', escape='"')
+    return reader.csv(path).select(*STAGING_SCHEMA.names)
+
+
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 """Characters trimmed from both ends of every text field."""
 
@@ -76,8 +88,8 @@ def validate_lines(staging: DataFrame) -> DataFrame:
     return trimmed.withColumn("reason", reason)
 
 
-def typed_lines(validated: DataFrame) -> DataFrame:
-    """Valid lines with the ledger types; text fields keep case and Unicode."""
+def typed_lines(validated: DataFrame, ids: Sequence[str] = ("line_id",)) -> DataFrame:
+    """Valid lines with the ledger types and the columns ``ids``; text fields keep case and Unicode."""
     ok = validated.where(F.col("reason").isNull())
     cols = []
     for c in LEDGER_COLUMNS:
@@ -90,7 +102,7 @@ def typed_lines(validated: DataFrame) -> DataFrame:
             cols.append(F.upper(c).alias(c))
         else:
             cols.append(F.col(c).cast(t).alias(c))
-    return ok.select("line_id", *cols)
+    return ok.select(*ids, *cols)
 
 
 def rejected_lines(validated: DataFrame) -> DataFrame:
