@@ -20,6 +20,8 @@ two depths above the limbs need sums over the corpus; those nodes number
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -33,6 +35,8 @@ LEVELS = (DEPTH + SIGN, *range(DEPTH, 1, -1))
 GAP = 0x20
 #: A text's last word: this byte alone.
 END = b"\n"
+#: Grams whose nodes a task holds at once.
+GRAMS_AT_ONCE = 1 << 17
 _LN2 = np.log(2)
 
 
@@ -116,61 +120,67 @@ def mix(own: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return weighted, np.exp(own - _LN2 - weighted)
 
 
+def limb_runs(grams: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of the grams of whole limbs, about :data:`GRAMS_AT_ONCE` at a time unless one limb has more."""
+    limbs = limb(grams)
+    order = np.argsort(limbs, kind="stable")
+    edges = np.append(np.flatnonzero(np.diff(limbs[order], prepend=-1)), len(grams)) if len(grams) else np.zeros(1, np.int64)
+    a = 0
+    while a < len(edges) - 1:
+        b = max(a + 1, int(np.searchsorted(edges, edges[a] + GRAMS_AT_ONCE, "right")) - 1)
+        yield order[edges[a] : edges[b]]
+        a = b
+
+
 class Limbs:
-    """The nodes of all :data:`LEVELS` over learned grams with their counts."""
+    """The nodes of all :data:`LEVELS` over distinct grams with their learned counts, which may be zero."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
-        grams, counts = grams[counts > 0], counts[counts > 0].astype(np.float64)
-        self.levels: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        below = None
+        self.grams, counts = grams, counts.astype(np.float64)
+        self.levels: list[tuple[np.ndarray, ...]] = []
+        place, below = np.arange(len(grams)), None
         for depth in LEVELS:
+            # Grams that look alike at this depth are one from here on.
+            grams, alike = np.unique(grams & _context_mask(depth), return_inverse=True)
+            counts, place = np.bincount(alike, counts, len(grams)), alike[place]
             nodes = np.concatenate([_decision(grams, bit, depth) for bit in range(8)])
             ones = np.concatenate([_answer(grams, bit) for bit in range(8)])
             nodes, index = np.unique(nodes, return_inverse=True)
             times = np.tile(counts, 8)
             total = np.bincount(index, times, len(nodes))
             one = np.bincount(index, times * ones, len(nodes))
-            own = log_estimate(total - one, one)
+            own = np.where(total > 0, log_estimate(total - one, one), 0)
             if below is None:
                 weighted, weight = own, np.ones(len(nodes))
             else:
                 parent = np.searchsorted(nodes, below[0] & _context_mask(depth))
                 weighted, weight = mix(own, np.bincount(parent, below[1], len(nodes)))
-            self.levels[depth] = nodes, (one + 0.5) / (total + 1), weight
+            estimate = np.where(total > 0, (one + 0.5) / (total + 1), np.nan)
+            self.levels.append((place, index.reshape(8, -1), estimate, weight))
             below = nodes, weighted
-            self.zeros, self.ones, self.weighted = total - one, one, weighted
+        self.nodes, self.sums = nodes, (total - one, one, weighted)
 
     def roots(self) -> tuple[np.ndarray, ...]:
         """What the depths above need: node of depth 1, answers, and weighted log probability, summed."""
-        if not len(self.levels[2][0]):
-            return (np.zeros(0, np.int64),) + (np.zeros(0),) * 3
-        nodes, index = np.unique(self.levels[2][0] & np.uint64(0xFFFF), return_inverse=True)
-        sums = (np.bincount(index, x, len(nodes)) for x in (self.zeros, self.ones, self.weighted))
-        return nodes.astype(np.int64), *sums
+        nodes, index = np.unique(self.nodes & np.uint64(0xFFFF), return_inverse=True)
+        return nodes.astype(np.int64), *(np.bincount(index, x, len(nodes)) for x in self.sums)
 
-    def log_probability(self, grams: np.ndarray, trunk: np.ndarray) -> np.ndarray:
+    def log_probability(self, trunk: np.ndarray) -> np.ndarray:
         """Log probability of each gram's byte in its context.
 
         ``trunk`` is what :func:`trunk` returns. A context that was never
         learned is left out of the mix: the deepest known one takes its weight.
         """
-        out = np.zeros(len(grams))
+        out = np.zeros(len(self.grams))
         for bit in range(8):
-            p = np.full(len(grams), np.nan)
-            for depth in LEVELS:
-                nodes, estimate, weight = self.levels[depth]
-                if not len(nodes):
-                    continue
-                key = _decision(grams, bit, depth)
-                at = np.minimum(np.searchsorted(nodes, key), len(nodes) - 1)
-                mixed = np.where(np.isnan(p), estimate[at], weight[at] * estimate[at] + (1 - weight[at]) * p)
-                p = np.where(nodes[at] == key, mixed, p)
-            for depth in (1, 0):
-                estimate, weight = trunk[depth][:, _decision(grams, bit, depth).astype(np.int64)]
-                mixed = np.where(np.isnan(p), estimate, weight * estimate + (1 - weight) * p)
-                p = np.where(np.isnan(estimate), p, mixed)
+            p = np.full(len(self.grams), np.nan)
+            mixes = [(estimate, weight, index[bit][place]) for place, index, estimate, weight in self.levels]
+            mixes += [(*trunk[depth], _decision(self.grams, bit, depth).astype(np.int64)) for depth in (1, 0)]
+            for estimate, weight, at in mixes:
+                e, w = estimate[at], weight[at]
+                p = np.where(np.isnan(e), p, np.where(np.isnan(p), e, w * e + (1 - w) * p))
             p = np.where(np.isnan(p), 0.5, p)
-            out += np.log(np.where(_answer(grams, bit), p, 1 - p))
+            out += np.log(np.where(_answer(self.grams, bit), p, 1 - p))
         return out
 
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.context_tree import DEPTH, END, SIGN, Limbs, limb, text_grams, trunk
+from ledgerlens.llm.context_tree import DEPTH, END, SIGN, Limbs, limb, limb_runs, text_grams, trunk
 from ledgerlens.llm.tables import stored
 from ledgerlens.llm.word_table import (
     ANSWER_SCHEMA,
@@ -117,7 +117,8 @@ def _weigh_grams(asked: DataFrame) -> tuple[np.ndarray, DataFrame]:
         # Every text has one end, so ends count texts; their rows follow the 65,536 nodes.
         none = np.zeros(np.count_nonzero(ends))
         texts = ((grams[ends] >> _SIGN_PLACE).astype(np.int64) + (1 << 16), counts[ends], none, none)
-        columns = [np.concatenate(c) for c in zip(Limbs(grams, counts).roots(), texts, strict=True)]
+        roots = (Limbs(grams[run], counts[run]).roots() for run in limb_runs(grams))
+        columns = [np.concatenate(c) for c in zip(*roots, texts, strict=True)]
         return pa.table([pa.array(c) for c in columns], names=["node", "zeros", "ones", "below"])
 
     groups = asked.groupBy("bucket")
@@ -131,7 +132,10 @@ def _weigh_grams(asked: DataFrame) -> tuple[np.ndarray, DataFrame]:
 
     def answer(rows: pa.Table) -> pa.Table:
         grams, counts, at, edges = weigh(rows)
-        return answer_rows(rows, pa.array(Limbs(grams, counts).log_probability(grams, top)[at]), edges)
+        value = np.empty(len(grams))
+        for run in limb_runs(grams):
+            value[run] = Limbs(grams[run], counts[run]).log_probability(top)
+        return answer_rows(rows, pa.array(value[at]), edges)
 
     return texts, groups.applyInArrow(answer, ANSWER_SCHEMA)
 

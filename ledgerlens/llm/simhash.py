@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.tables import stored
@@ -184,33 +185,24 @@ def _links(prints: np.ndarray, nodes: np.ndarray, home: np.ndarray, distance: in
     return nodes[linked], nodes[label[linked]]
 
 
-def near_duplicates(docs: DataFrame, *, shingle: int = 3, distance: int = 3, groups: int = 4) -> DataFrame:
-    """Fingerprint and near-duplicate component of every document.
-
-    Documents link when their fingerprints differ in at most ``distance`` bits;
-    a component holds all that chains of links join. Equal fingerprints are one
-    node from the start, however many documents share them. Buckets of
-    candidates that grow large are dealt out again by further bits, so none has
-    to be compared whole, and no link is lost.
-
-    Returns for each row of ``docs`` (``doc_id``, ``text``): ``doc_id``,
-    ``fingerprint`` (16 hex digits) and ``component_id``, the smallest
-    ``doc_id`` of the component. Null and empty texts have fingerprint zero and
-    link like any other. Fingerprints that only rows without ``doc_id`` have
-    take no part in links; their component is null.
-    """
+def _fingerprinted(docs: DataFrame, shingle: int) -> DataFrame:
+    """The rows of ``docs`` with the fingerprint of ``text`` in place of it, as the column ``print``."""
+    rest = [f for f in docs.schema if f.name != "text"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_parts(batches):
             prints = fingerprints(batch.column("text"), shingle).view(np.int64)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(prints)], names=["doc_id", "print"])
-
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
-    measured = stored(docs.select("doc_id", "text").mapInArrow(measure, f"doc_id {doc_id}, print long"), "fingerprints")
-    nodes = stored(measured.groupBy("print").agg(F.min("doc_id").cast("long").alias("node")), "nodes")
-    known = nodes.where("node IS NOT NULL")
-    sample = known.orderBy(F.xxhash64("print")).limit(PLAN_ROWS).select("print").toPandas()["print"]
-    scale = known.count() / max(1, len(sample))
+            yield pa.record_batch([*(batch.column(f.name) for f in rest), pa.array(prints)], names=[*(f.name for f in rest), "print"])
+
+    return docs.mapInArrow(measure, StructType([*rest, StructField("print", LongType())]))
+
+
+def _components(docs: DataFrame, shingle: int, distance: int, groups: int) -> DataFrame:
+    """``doc_id`` and ``print`` of every document, with a fingerprint that names its component, ``root``."""
+    measured = stored(_fingerprinted(docs.select("doc_id", "text"), shingle), "fingerprints")
+    nodes = stored(measured.select("print", F.col("print").alias("node")).distinct(), "nodes")
+    sample = nodes.orderBy(F.xxhash64("print")).limit(PLAN_ROWS).select("print").toPandas()["print"]
+    scale = nodes.count() / max(1, len(sample))
     plan = plan_search(sample.to_numpy(np.int64).view(np.uint64), distance, groups, scale)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +220,7 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, distance: int = 3, gro
         return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
     schema, links = "path long, key long, print long, node long, home boolean", None
-    rows = known.select("print", "node").mapInArrow(probe, schema)
+    rows = nodes.mapInArrow(probe, schema)
     while True:
         rows = stored(rows, "candidates")
         # A bucket matters only if two fingerprints meet in it, one of them at home.
@@ -241,21 +233,44 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, distance: int = 3, gro
         if large.isEmpty():
             break
         rows = rows.join(large, ["path", "key"], "left_semi").select(rows.columns).mapInArrow(split, schema)
-    components = connected_components(links).withColumnRenamed("a", "node")
-    classes = nodes.join(components, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
+    linked = connected_components(links).withColumnRenamed("a", "print")
+    return measured.join(linked, "print", "left").select("doc_id", "print", F.coalesce("component", "print").alias("root"))
+
+
+def near_duplicates(docs: DataFrame, *, shingle: int = 3, distance: int = 3, groups: int = 4) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document.
+
+    Documents link when their fingerprints differ in at most ``distance`` bits;
+    a component holds all that chains of links join. Equal fingerprints are one
+    node from the start, however many documents share them. Buckets of
+    candidates that grow large are dealt out again by further bits, so none has
+    to be compared whole, and no link is lost.
+
+    Returns for each row of ``docs`` (``doc_id`` of any type that sorts,
+    ``text``): ``doc_id``, ``fingerprint`` (16 hex digits) and
+    ``component_id``, the smallest ``doc_id`` of the component, null if no
+    member has one. Null and empty texts have fingerprint zero and link like
+    any other.
+    """
+    members = stored(_components(docs, shingle, distance, groups), "members")
+    smallest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     hexed = F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint")
-    return measured.join(classes, "print").select("doc_id", hexed, F.col("component_id").cast(doc_id))
+    return members.join(smallest, "root").select("doc_id", hexed, "component_id")
 
 
-def one_of_each_group(docs: DataFrame, *, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of ``docs``, all columns, that :func:`near_duplicates` gives the smallest id of their component.
+def one_of_each_group(docs: DataFrame, *, shingle: int = 3, distance: int = 3, groups: int = 4) -> DataFrame:
+    """One row of each component of near-duplicates, all columns: the one with the smallest ``doc_id``.
 
-    Of rows equal in ``doc_id`` one stays. Rows without ``doc_id`` all stay.
+    Rows that share a ``doc_id`` but not their component are different
+    documents, and each counts for its own. Rows without ``doc_id`` all stay.
     """
-    groups = stored(near_duplicates(docs, shingle=shingle, distance=distance), "groups")
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
+    members = stored(_components(docs, shingle, distance, groups), "members")
+    named = members.where("doc_id IS NOT NULL")
+    first = named.groupBy("root").agg(F.min(F.struct("doc_id", "print")).alias("first")).select("first.*")
+    repeated = named.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    # Most ids name one row, which goes by its id alone; the texts of the others are measured again.
+    dropped = named.join(first, "doc_id", "left_anti").select("doc_id").union(repeated).distinct()
     kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
-    if repeated.isEmpty():
-        return kept
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    again = docs.join(repeated, "doc_id", "left_semi").select(F.col("doc_id"), "text", F.struct("*").alias("row"))
+    again = _fingerprinted(again, shingle).join(first, ["doc_id", "print"]).groupBy("doc_id", "print")
+    return kept.union(again.agg(F.first("row").alias("row")).select("row.*"))
