@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPEN, MIDDLE, CLOSE = "<s>[INST] ", " [/INST] ", " </s>"
+_BARE = r"</?s>|\[/?INST\]"
 _CONTROL = r"([<\[])(\\*)(/?s>|/?INST\])"
 _ESCAPED = r"([<\[])\\(\\*)(/?s>|/?INST\])"
 
@@ -30,14 +31,18 @@ def parse(formatted: Column) -> Column:
     """The turns of a formatted conversation: an array of ``role`` and ``text``.
 
     The grammar is regular: a turn ends at the first :data:`CLOSE`, its role at
-    the first :data:`MIDDLE`.
+    the first :data:`MIDDLE`. A control string is a token wherever it stands, as
+    a tokenizer reads it, so it ends the role or text that it interrupts.
     """
 
+    def read(part: Column) -> Column:
+        return unescape(F.split(part, _BARE, 2)[0])
+
     def turn(piece: Column) -> Column:
         split = F.instr(piece, MIDDLE)
         role = F.substring(piece, F.lit(len(OPEN) + 1), split - len(OPEN) - 1)
         text = F.substring(piece, split + len(MIDDLE), F.length(piece))
-        return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
+        return F.struct(read(role).alias("role"), read(text).alias("text"))
 
     pieces = F.split(formatted, CLOSE, -1)
     return F.transform(F.slice(pieces, 1, F.size(pieces) - 1), turn)
