@@ -8,6 +8,7 @@ falls back to the highlights where there is no reply.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -19,6 +20,8 @@ from ..functions import dates
 from ..functions.money import format_money, round_half_up, share
 from ..operators import breakdowns, comparisons, kpis
 from ..operators._scope import ACCOUNT, join_scope
+from ..session import job_dir
+from ..sources.sinks import read_if_exists, store_table
 from ..sources.tables import read_ledger
 
 PROMPT_INTRO = (
@@ -104,7 +107,11 @@ def review_prompts(df: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
 
     The prompt carries only aggregate figures, never transaction rows.
     """
-    snap = snapshot_json(kpi_snapshot(df, by), by)
+    return _prompts(_snapshot(df, by), by)
+
+
+def _prompts(facts: DataFrame, by: Sequence[str]) -> DataFrame:
+    snap = snapshot_json(facts.drop("saving"), by)
     return snap.select(*by, F.concat(F.lit(PROMPT_INTRO), F.col("snapshot_json")).alias("prompt"))
 
 
@@ -115,8 +122,11 @@ def highlights_text(df: DataFrame, by: Sequence[str] = ACCOUNT, symbol: str = "
     previous observed month, the top category and merchant, and finally the share
     of debit rows that are recurring payments. Clauses without data are skipped.
     """
-    bounds = kpis.ledger_bounds(df, by)
-    j = join_scope(bounds, _snapshot(df, by), by)
+    return _highlights(kpis.ledger_bounds(df, by), _snapshot(df, by), by, symbol)
+
+
+def _highlights(bounds: DataFrame, facts: DataFrame, by: Sequence[str], symbol: str = "£") -> DataFrame:
+    j = join_scope(bounds, facts, by)
     moved = F.concat(F.format_number(round_half_up("mom_pct", 1), 1), F.lit("% on the month before."))
     change = (
         F.when(F.col("mom_direction") == "up", F.concat(F.lit("↑ Spend rose "), moved))
@@ -167,38 +177,50 @@ def highlights_text(df: DataFrame, by: Sequence[str] = ACCOUNT, symbol: str = "
 TextGenerator = Callable[[str], str]
 """A model client: prompt text in, reply text out (raise on failure)."""
 
+REPLY_SCHEMA = "prompt string, reply string, reason string"
+
+
+def _ask(generate: TextGenerator) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def answer(prompt: str) -> tuple[str | None, str | None]:
+        try:
+            reply = (generate(prompt) or "").strip()
+        except Exception as exc:  # whatever a client raises, the account gets its highlights
+            return None, f"LLM call failed: {type(exc).__name__}: {exc}"
+        return (reply, None) if reply else (None, "Empty LLM response")
 
-def _reply_batches(generate: TextGenerator | None, model: str | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            replies, reasons = [], []
-            for prompt in pdf["prompt"]:
-                if generate is None:
-                    replies.append(None)
-                    reasons.append("no model configured")
-                    continue
-                try:
-                    text = generate(prompt)
-                except Exception as exc:
-                    replies.append(None)
-                    reasons.append(f"model call failed: {type(exc).__name__}")
-                    continue
-                text = (text or "").strip()
-                replies.append(text or None)
-                reasons.append(None if text else "empty reply")
-            yield pd.DataFrame({"prompt": pdf["prompt"], "reply": replies, "reason": reasons, "model": model})
+            answers = pd.DataFrame([answer(p) for p in pdf["prompt"]], columns=["reply", "reason"], dtype="object")
+            yield pd.concat([pdf["prompt"].reset_index(drop=True), answers], axis=1)
 
     return run
 
 
-REPLY_SCHEMA = T.StructType(
-    [
-        T.StructField("prompt", T.StringType()),
-        T.StructField("reply", T.StringType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("model", T.StringType()),
-    ]
-)
+def answer_prompts(prompts: DataFrame, generate: TextGenerator, replies_dir: str) -> DataFrame:
+    """The reply to every distinct prompt, from the store at ``replies_dir`` or else from ``generate``.
+
+    Each call adds one folder of new replies to the store, complete or not at
+    all, and reads it back: using the result again asks nothing again, and a
+    later call asks only for prompts without a reply, failed ones included.
+    A task lost before its replies are written asks its own prompts again.
+
+    Returns ``prompt``, ``reply``, ``reason`` (why there is no reply) and
+    ``is_reused`` (the store had the reply before this call).
+    """
+    spark = prompts.sparkSession
+    store = read_if_exists(spark, replies_dir, schema=T.StructType.fromDDL(f"{REPLY_SCHEMA}, run string"))
+    wanted = prompts.select("prompt").distinct()
+    known = None
+    if store is not None:
+        # One reply per prompt, also where two calls at the same time asked for it.
+        replies = store.where("reply IS NOT NULL").groupBy("prompt").agg(F.min_by("reply", "run").alias("reply"))
+        known = wanted.join(replies, "prompt").withColumn("reason", F.lit(None).cast("string"))
+        known = store_table(known.withColumn("is_reused", F.lit(True)), "known_replies")
+        wanted = wanted.join(known, "prompt", "left_anti")
+    path = f"{replies_dir}/run={uuid.uuid4().hex}"
+    wanted.mapInPandas(_ask(generate), REPLY_SCHEMA).write.parquet(path)
+    fresh = spark.read.schema(REPLY_SCHEMA).parquet(path).withColumn("is_reused", F.lit(False))
+    return fresh if known is None else known.unionByName(fresh)
 
 
 def narrate(
@@ -207,28 +229,47 @@ def narrate(
     *,
     model: str | None = None,
     by: Sequence[str] = ACCOUNT,
+    replies_dir: str | None = None,
 ) -> DataFrame:
     """A short written summary per scope, from a model when one is given.
 
-    Distinct prompts go through ``generate`` once each in Python workers
-    (``mapInPandas``); a missing generator, a failed call or an empty reply falls
-    back to :func:`highlights_text`. ``source`` says which was used and
-    ``reason`` why the fallback was taken.
+    The snapshot is computed once, for prompts and highlights alike. Distinct
+    prompts go through ``generate`` as in :func:`answer_prompts`, with a store of
+    this call's own unless ``replies_dir`` names one. Without a generator, after
+    a failed call or for an empty reply, the summary is :func:`highlights_text`.
+    ``source`` says which it is (``ai`` or ``fallback``), ``reason`` why there
+    is no ``reply``; ``model`` is the name given.
     """
-    prompts = review_prompts(df, by)
-    replies = prompts.select("prompt").distinct().mapInPandas(_reply_batches(generate, model), REPLY_SCHEMA)
-    j = prompts.join(replies, "prompt", "left")
-    j = join_scope(j, highlights_text(df, by), by)
-    used_model = F.col("reply").isNotNull()
-    return j.select(
+    facts = store_table(_snapshot(df, by), "snapshot")
+    texts = join_scope(_prompts(facts, by), _highlights(kpis.ledger_bounds(df, by), facts, by), by)
+    if generate is None:
+        none = F.lit(None).cast("string")
+        answered = texts.withColumns({"reply": none, "reason": F.lit("no model configured")})
+    else:
+        replies = answer_prompts(texts, generate, replies_dir or job_dir(df.sparkSession, "replies"))
+        answered = texts.join(replies, "prompt")
+    return answered.select(
         *by,
         F.coalesce("reply", "highlights").alias("summary"),
-        F.when(used_model, "model").otherwise("fallback").alias("source"),
-        F.when(used_model, F.lit(None).cast("string")).otherwise(F.coalesce("reason", F.lit("no reply"))).alias("reason"),
-        F.when(used_model, F.col("model")).alias("model"),
+        F.when(F.col("reply").isNotNull(), "ai").otherwise("fallback").alias("source"),
+        "reason",
+        F.lit(model).cast("string").alias("model"),
+        "reply",
     )
 
 
+def refresh_summaries(df: DataFrame, generate: TextGenerator, replies_dir: str, by: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Each scope's written summary after a delivery, asking only for prompts never answered before.
+
+    Scopes whose snapshot did not change have the prompt of the last refresh, so
+    their summary comes from the store. Returns ``summary`` (null without a
+    reply) and ``is_reused``.
+    """
+    prompts = store_table(review_prompts(df, by), "prompts")
+    replies = answer_prompts(prompts, generate, replies_dir)
+    return prompts.join(replies, "prompt").select(*by, F.col("reply").alias("summary"), "is_reused")
+
+
 def kpi_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi_snapshot(read_ledger(spark, tables_dir))
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from ..operators._scope import null_safe_join
+from ..session import job_dir
 
 
 def read_if_exists(
@@ -27,6 +28,13 @@ def read_if_exists(
         raise
 
 
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back, for results that several steps use."""
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_new(
     spark: SparkSession,
     df: DataFrame,

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections import Counter
 from decimal import Decimal
 
@@ -32,17 +33,46 @@ def test_narrate_falls_back_and_uses_model(spark, tables_dir):
     assert all(r.source == "fallback" and r.reason == "no model configured" for r in fallback)
     assert all(r.summary.startswith("Highlights") for r in fallback)
 
-    # A stand-in model client made up for the test: replies to every prompt.
-    modelled = narrative.narrate(ledger, lambda prompt: f"Summary of {len(prompt)} chars", model="stub").collect()
-    assert all(r.source == "model" and r.model == "stub" and r.summary.startswith("Summary") for r in modelled)
-
-    def failing(prompt):
-        raise RuntimeError("unavailable")
-
-    failed = narrative.narrate(ledger, failing, model="stub").collect()
-    assert all(r.source == "fallback" and r.reason.startswith("model call failed") for r in failed)
-    empty = narrative.narrate(ledger, lambda p: "  ", model="stub").collect()
-    assert all(r.reason == "empty reply" for r in empty)
+    # A stand-in model client made up for the test: it fails, stays silent or replies by the last digit of spend.
+    def stand_in(prompt):
+        spend = json.loads(prompt[len(narrative.PROMPT_INTRO) :])["spend"]
+        if f"{spend:.2f}"[-1] == "0":
+            raise TimeoutError("no answer")
+        return "  " if f"{spend:.2f}"[-1] in "1234" else f" Spent {spend:.2f}. "
+
+    found = narrative.narrate(ledger, stand_in, model="stub")
+    spend = {r.user_id: str(r.spend) for r in narrative.kpi_snapshot(ledger).collect()}
+    rows = found.collect()
+    assert len(rows) == len(fallback) and {r.model for r in rows} == {"stub"}
+    for r in rows:
+        last = spend[r.user_id][-1]
+        if last in "01234":
+            reason = "LLM call failed: TimeoutError: no answer" if last == "0" else "Empty LLM response"
+            assert (r.source, r.reason, r.reply) == ("fallback", reason, None) and r.summary.startswith("Highlights")
+        else:
+            assert (r.source, r.reason, r.reply, r.summary) == ("ai", None, *[f"Spent {spend[r.user_id]}."] * 2)
+
+
+def test_stored_replies_are_not_asked_for_again(spark, tmp_path):
+    asked = tmp_path / "asked"
+    asked.mkdir()
+
+    # A stand-in model client made up for the test: it notes each call in a file and fails for prompts with "fail".
+    def noting(prompt):
+        (asked / f"{prompt}-{uuid.uuid4().hex}").touch()
+        if "fail" in prompt:
+            raise ValueError(prompt)
+        return prompt.upper()
+
+    def answers(*prompts):
+        table = spark.createDataFrame([(p,) for p in prompts], "prompt string")
+        found = narrative.answer_prompts(table, noting, str(tmp_path / "replies"))
+        found.count()
+        return {r.prompt: (r.reply, r.is_reused) for r in found.collect()}
+
+    assert answers("a", "b", "a", "fail") == {"a": ("A", False), "b": ("B", False), "fail": (None, False)}
+    assert answers("b", "c", "fail") == {"b": ("B", True), "c": ("C", False), "fail": (None, False)}
+    assert sorted(f.name.split("-")[0] for f in asked.iterdir()) == ["a", "b", "c", "fail", "fail"]
 
 
 def _ledger(spark, rows):
