@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import features, sampling
 from ..schema import DELIVERY_COLUMNS, LEDGER_COLUMNS, LEDGER_ORDER_SQL, ledger_order
 from ..session import job_dir
-from ..sources.sinks import write_csv
+from ..sources.sinks import clustered, write_csv
 from ..sources.tables import read_ledger
 
 EXTRACT_AS_OF = dt.date(2025, 12, 31)
@@ -27,7 +27,7 @@ def enrich_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Write the enriched ledger partitioned by posting month and return it."""
     out = out_dir or job_dir(spark, "enriched_ledger")
     enriched = features.enrich(read_ledger(spark, tables_dir))
-    enriched.write.partitionBy("month").parquet(out)
+    clustered(enriched, ["month"]).write.partitionBy("month").parquet(out)
     return spark.read.schema(enriched.schema).parquet(out).select(*ENRICHED_COLUMNS)
 
 

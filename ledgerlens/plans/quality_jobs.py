@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from ..functions import dates
@@ -10,23 +11,30 @@ from ..operators import accounts as acct
 from ..operators import approx, calendar, merchants, quality
 from ..schema import DELIVERY_COLUMNS, LEDGER_COLUMNS
 from ..session import job_dir
-from ..sources import staging
-from ..sources.sinks import append_new
+from ..sources import months, staging
+from ..sources.sinks import append_new, read_if_exists
 from ..sources.tables import read_accounts, read_catalogue, read_ledger, read_staging
 
 
 def dedupe_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the deduplicated ledger (by posting month) and return it.
 
-    Batches are merged in delivery order: each later batch only appends records
-    not already stored (an upsert on the 17 ledger columns), so a redelivered
-    line adds no row. The whole ledger is first deduplicated in one aggregate;
-    the merge path is what a daily feed runs.
+    A new table is loaded in two steps: the lines that arrived before the latest
+    month of delivery, then that month's, merged as later batches are. Into a
+    table that exists only lines as recent as its latest are merged. A
+    redelivered line adds no row.
     """
     out = out_dir or job_dir(spark, "deduped_ledger")
-    deduped = quality.dedupe_ledger(read_ledger(spark, tables_dir)).withColumn("month", dates.month_start("posted_date"))
-    append_new(spark, deduped, out, LEDGER_COLUMNS, partition_by=["month"])
-    return spark.read.schema(deduped.schema).parquet(out).select(*LEDGER_COLUMNS, *DELIVERY_COLUMNS)
+    ledger = read_ledger(spark, tables_dir)
+    arrived = F.col("loaded_at").cast("string")
+    stored = read_if_exists(spark, out, schema=months.STORED_SCHEMA)
+    since = stored.agg(F.max(arrived)).first()[0] if stored is not None else None
+    if since is None:
+        latest = ledger.agg(F.max(arrived)).first()[0] or ""
+        since = latest[:7]
+        months.merge_batch(ledger.where(F.coalesce(arrived < since, F.lit(True))), out)
+    months.merge_batch(ledger.where(arrived >= since), out)
+    return months.read_months(spark, out).select(*LEDGER_COLUMNS, *DELIVERY_COLUMNS)
 
 
 def duplicate_txn_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -35,6 +36,14 @@ def store_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def clustered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows brought together by ``columns`` before a partitioned write, so that each folder gets few files.
+
+    Spark splits large groups and merges small ones, so a busy month is still written by many tasks.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in columns])
+
+
 def append_new(
     spark: SparkSession,
     df: DataFrame,
@@ -49,10 +58,10 @@ def append_new(
     """
     existing = read_if_exists(spark, path, schema=df.schema)
     fresh = df if existing is None else null_safe_join(df, existing.select(*keys), list(keys), "left_anti")
-    writer = fresh.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        clustered(fresh, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        fresh.write.mode("append").parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
