@@ -16,7 +16,7 @@ from ledgerlens.llm.words import text_buffer
 #: Bytes of a q-gram: one 64-bit word, compared exactly.
 Q = 8
 #: Items shorter than this, in bytes, are found only as exact copies between word boundaries.
-LEAST_BYTES = 40
+LEAST_BYTES = 24
 #: Least and most bytes of a passage: a third of its item within these.
 PASSAGE_BYTES = 64, 256
 #: Bytes of benchmark text that one pass over the documents carries to its tasks.

@@ -20,9 +20,11 @@ SURE = {
 #: Kinds that count only beside a complementary part.
 WEAK = {
     "login": re.compile(r"""(?:user|username|login|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", re.A | re.I),
-    "opaque": re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9A-Z+/_-]{0,40}[a-z])[A-Za-z0-9+/_-]{24,}=*"),
+    "opaque": re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,}=*"),
     "endpoint": re.compile(r"""https?://[^\s"'<>]+|(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?::\d+)?(?![\d.])"""),
 }
+#: An opaque part has digits and small letters, wherever they stand in it.
+_DIGIT, _SMALL = re.compile("[0-9]"), re.compile("[a-z]")
 #: A URL with a name and password before its host is a whole credential.
 _LOGIN_URL = re.compile(r"https?://[^\s/?#@:]*:[^\s/?#@]+@")
 KINDS = (*SURE, *WEAK)
@@ -53,6 +55,8 @@ def linked_spans(text: str, sure: list[Span]) -> list[Span]:
     weak = []
     for kind, pattern in WEAK.items():
         for m in pattern.finditer(text):
+            if kind == "opaque" and not (_DIGIT.search(text, *m.span()) and _SMALL.search(text, *m.span())):
+                continue
             at = bisect_left(taken, (m.end(),))
             if at == 0 or taken[at - 1][1] <= m.start():
                 weak.append((*m.span(), kind))
