@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cards, cleaning, cohorts, reconcile, refunds
+from ..operators import budgets, cards, cleaning, cohorts, reconcile, refunds, revisions
 from ..sources import staging
 from ..sources.tables import read_accounts, read_card_register, read_catalogue, read_ledger
 
@@ -30,3 +30,11 @@ def reconcile_exports(spark: SparkSession, tables_dir: str, exports_dir: str) ->
     validated = staging.validate_lines(staging.read_numbered_exports(spark, exports_dir))
     lines = staging.typed_lines(validated, ids=("line_id", "source_file"))
     return reconcile.reconcile_lines(lines, read_ledger(spark, tables_dir))
+
+
+def monthly_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revisions.monthly_revisions(read_ledger(spark, tables_dir))
+
+
+def budget_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return budgets.budget_alerts(read_ledger(spark, tables_dir))
