@@ -165,22 +165,20 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
 
     def join(block: pa.Table, answered: pa.Table) -> pa.Table:
         docs, first, codes, words = _opened(*(block[c][0] for c in ("docs", "codes", "words")))
-        parts = [(grams, start) for _, grams, start in _gram_parts(first, codes, words.column("word"))]
-        known = _distinct(np.concatenate([_distinct(grams) for grams, _ in parts]))
+        # The grams of a block take eight times its text, so they are made part by part, twice.
+        known = _distinct(np.concatenate([_distinct(grams) for _, grams, _ in _gram_parts(first, codes, words.column("word"))]))
         home = np.concatenate([word_buckets(words.column("word"), partitions), _gram_buckets(known, partitions)])
         value = np.empty(len(home))
         answers = [from_bytes(x.as_buffer()).column("value").to_numpy() for x in answered.sort_by("bucket")["answer"]]
         value[np.argsort(home, kind="stable")] = np.concatenate(answers)
         count, weight = value[: len(words)], value[len(words) :]
         base = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        score = np.concatenate(
-            [
-                np.add.reduceat(weight[np.searchsorted(known, grams)], start[:-1])
-                + sign_cost[(grams[start[:-1]] >> _SIGN_PLACE).astype(np.int64)]
-                for grams, start in parts
-            ]
-        )
-        size = np.concatenate([np.diff(start) for _, start in parts])
+        scores, sizes = [], []
+        for _, grams, start in _gram_parts(first, codes, words.column("word")):
+            sign = (grams[start[:-1]] >> _SIGN_PLACE).astype(np.int64)
+            scores.append(np.add.reduceat(weight[np.searchsorted(known, grams)], start[:-1]) + sign_cost[sign])
+            sizes.append(np.diff(start))
+        score, size = np.concatenate(scores), np.concatenate(sizes)
         return pa.table(
             {
                 "doc_id": docs.column("doc_id"),
