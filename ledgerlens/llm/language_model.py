@@ -15,9 +15,9 @@ from ledgerlens.llm.tables import stored
 from ledgerlens.llm.word_table import (
     ANSWER_SCHEMA,
     ASKED_SCHEMA,
-    PART_BYTES,
     answer_rows,
     dealt_rows,
+    free_unused,
     from_bytes,
     gathered,
     pack_blocks,
@@ -26,6 +26,8 @@ from ledgerlens.llm.word_table import (
 )
 from ledgerlens.llm.words import lower_words
 
+#: Text whose grams are made at once, unless one document has more.
+GRAM_BYTES = 1 << 20
 _LN2, _LN10 = np.log(2), np.log(10)
 #: Texts that every possible sign counts besides those learned.
 _UNSEEN = 2**-12
@@ -33,9 +35,12 @@ _SIGNS = 1 << 8 * SIGN
 _SIGN_PLACE = np.uint64(8 * (DEPTH + 1))
 
 
-def _distinct(grams: np.ndarray) -> np.ndarray:
-    grams = np.sort(grams)
-    return grams[np.flatnonzero(np.diff(grams, prepend=~grams[:1]))]
+def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams in ascending order, and the sum of each one's counts."""
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    first = np.flatnonzero(np.diff(grams, prepend=~grams[:1]))
+    return grams[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
 def _gram_parts(first: np.ndarray, codes: np.ndarray, words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -44,11 +49,28 @@ def _gram_parts(first: np.ndarray, codes: np.ndarray, words: pa.Array) -> Iterat
     ends = np.cumsum(np.add.reduceat(size[codes], first[:-1]))
     a = 0
     while a < len(ends):
-        b = max(a + 1, int(np.searchsorted(ends, (ends[a - 1] if a else 0) + PART_BYTES, "right")))
+        b = max(a + 1, int(np.searchsorted(ends, (ends[a - 1] if a else 0) + GRAM_BYTES, "right")))
         yield slice(a, b), *text_grams(words.take(pa.array(codes[first[a] : first[b]])), first[a : b + 1] - first[a])
         a = b
 
 
+def block_grams(first: np.ndarray, codes: np.ndarray, words: pa.Array, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct grams in ascending order, and how often each stands in the texts to learn from.
+
+    Parts are merged once as many new grams wait as are known, so no more than twice the distinct ones are held.
+    """
+    known, waiting, size = (np.zeros(0, np.uint64), np.zeros(0, np.int32)), [], 0
+    for texts, grams, start in _gram_parts(first, codes, words):
+        learned = np.repeat(learn[texts], np.diff(start))
+        for chosen, times in ((learned, 1), (~learned, 0)):
+            part, n = np.unique(grams[chosen], return_counts=True)
+            waiting.append((part, n.astype(np.int32) * np.int32(times)))
+            size += len(part)
+        if size > len(known[0]):
+            known, waiting, size = _summed(*map(np.concatenate, zip(known, *waiting, strict=True))), [], 0
+    return _summed(*map(np.concatenate, zip(known, *waiting, strict=True))) if waiting else known
+
+
 def _opened(docs: pa.Scalar, codes: pa.Scalar, words: pa.Scalar) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, pa.RecordBatch]:
     """A block's documents, each one's first position, every position's word, and the words."""
     docs, codes, words = (from_bytes(x.as_buffer()) for x in (docs, codes, words))
@@ -63,21 +85,19 @@ def _gram_buckets(grams: np.ndarray, partitions: int) -> np.ndarray:
 def _ask(blocks: DataFrame, partitions: int) -> DataFrame:
     """Deal out every block's distinct words and distinct grams, each with its learned count ``n``."""
 
+    def questions(block: int, *packed: pa.Scalar) -> Iterator[pa.RecordBatch]:
+        docs, first, codes, words = _opened(*packed)
+        yield dealt_rows(words, word_buckets(words.column("word"), partitions), block, partitions)
+        learn = docs.column("learn").to_numpy(zero_copy_only=False)
+        grams, n = block_grams(first, codes, words.column("word"), learn)
+        rows = pa.record_batch([pa.array(grams), pa.array(n)], names=["gram", "n"])
+        yield dealt_rows(rows, _gram_buckets(grams, partitions), block, 2 * partitions)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, *packed in zip(*(batch.column(c) for c in ("block", "docs", "codes", "words")), strict=True):
-                docs, first, codes, words = _opened(*packed)
-                yield dealt_rows(words, word_buckets(words.column("word"), partitions), block.as_py(), partitions)
-                learn = docs.column("learn").to_numpy(zero_copy_only=False)
-                distinct, learned = [], []
-                for texts, grams, start in _gram_parts(first, codes, words.column("word")):
-                    distinct.append(_distinct(grams))
-                    learned.append(np.unique(grams[np.repeat(learn[texts], np.diff(start))], return_counts=True))
-                grams = _distinct(np.concatenate(distinct))
-                known, times = (np.concatenate(x) for x in zip(*learned, strict=True))
-                n = np.bincount(np.searchsorted(grams, known), times, len(grams)).astype(np.int64)
-                rows = pa.record_batch([pa.array(grams), pa.array(n)], names=["gram", "n"])
-                yield dealt_rows(rows, _gram_buckets(grams, partitions), block.as_py(), 2 * partitions)
+                yield from questions(block.as_py(), *packed)
+                free_unused()
 
     return stored(blocks.mapInArrow(deal, ASKED_SCHEMA), "asked")
 
@@ -164,9 +184,10 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     sign_cost = np.log((texts + _UNSEEN) / (texts.sum() + _UNSEEN * _SIGNS))
 
     def join(block: pa.Table, answered: pa.Table) -> pa.Table:
+        free_unused()
         docs, first, codes, words = _opened(*(block[c][0] for c in ("docs", "codes", "words")))
         # The grams of a block take eight times its text, so they are made part by part, twice.
-        known = _distinct(np.concatenate([_distinct(grams) for _, grams, _ in _gram_parts(first, codes, words.column("word"))]))
+        known, _ = block_grams(first, codes, words.column("word"), np.zeros(len(docs), bool))
         home = np.concatenate([word_buckets(words.column("word"), partitions), _gram_buckets(known, partitions)])
         value = np.empty(len(home))
         answers = [from_bytes(x.as_buffer()).column("value").to_numpy() for x in answered.sort_by("bucket")["answer"]]

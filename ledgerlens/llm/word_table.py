@@ -50,6 +50,11 @@ def from_bytes(value: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(value).read_next_batch()
 
 
+def free_unused() -> None:
+    """Hand back memory that Arrow keeps from finished work: workers live on, and an executor's tasks share its memory."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
     """A batch cut so that no part of several rows has more than ``most`` bytes in ``text``."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -117,6 +122,7 @@ def pack_blocks(
             ]
             yield pa.record_batch(row, names=["block", "docs", "codes", "words"])
             block += 1
+            free_unused()
 
     return docs.mapInArrow(pack, BLOCK_SCHEMA).repartition(partitions, "block")
 
