@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerlens.llm.word_table import ask, join_back, pack_blocks, resolve_words, shuffle_partitions
+from ledgerlens.llm.word_table import ask, bucket_count, join_back, pack_blocks, resolve_words
 from ledgerlens.llm.words import cut_words, encode_distinct, join_ids, load_tokenizer, special_strings
 
 #: Positions whose ids are put together at a time; bounds a task's memory.
@@ -41,7 +41,7 @@ def encode_decode(docs: DataFrame, tokenizer_path: str, *, texts: bool = True) -
     and empty texts have no ids; a null or repeated ``doc_id`` is kept as it is;
     other columns are not read.
     """
-    partitions = shuffle_partitions(docs)
+    partitions = bucket_count(docs)
     special = special_strings(load_tokenizer(tokenizer_path))
 
     def encode(words: pa.Array) -> pa.Array:

@@ -16,12 +16,13 @@ from ledgerlens.llm.word_table import (
     ANSWER_SCHEMA,
     ASKED_SCHEMA,
     answer_rows,
+    bucket_count,
     dealt_rows,
     free_unused,
     from_bytes,
     gathered,
     pack_blocks,
-    shuffle_partitions,
+    require_rows,
     word_buckets,
 )
 from ledgerlens.llm.words import lower_words
@@ -175,7 +176,7 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     code length over the bytes of words and gaps. Null and empty texts hold just their end. If ``learn`` holds
     nowhere, every byte is as likely as any other.
     """
-    partitions = shuffle_partitions(docs)
+    partitions = bucket_count(docs)
     marked = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     blocks = pack_blocks(marked, lambda texts: lower_words(texts, END), partitions, weight="learn")
     asked = _ask(blocks, partitions)
@@ -185,6 +186,8 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
 
     def join(block: pa.Table, answered: pa.Table) -> pa.Table:
         free_unused()
+        require_rows(block)
+        require_rows(answered)
         docs, first, codes, words = _opened(*(block[c][0] for c in ("docs", "codes", "words")))
         # The grams of a block take eight times its text, so they are made part by part, twice.
         known, _ = block_grams(first, codes, words.column("word"), np.zeros(len(docs), bool))

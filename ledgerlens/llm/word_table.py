@@ -14,7 +14,9 @@ number in that dictionary. Only dictionaries move to where words meet:
 
 A very frequent word costs one dictionary entry per block, not one row per
 position, so no task gets a hot word's positions. Blocks must come out equal if
-Spark computes a lost part again; a table scan gives that.
+Spark computes a lost part again; a table scan gives that. A block's number
+follows from its content, so documents that came in another order end the job
+instead of getting other words' values.
 """
 
 from __future__ import annotations
@@ -24,13 +26,17 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Text in a block, unless one document has more: bounds a task's memory.
 BLOCK_BYTES = 16 << 20
 #: Text that is measured or searched at once, unless one document has more.
 PART_BYTES = 4 << 20
+#: Text whose words meet in one bucket, on average: bounds the memory of the task that takes it.
+BUCKET_BYTES = 256 << 20
 BLOCK_SCHEMA = "block long, docs binary, codes binary, words binary"
 ASKED_SCHEMA = "bucket long, block long, asked binary"
 ANSWER_SCHEMA = "bucket long, block long, answer binary"
@@ -88,6 +94,19 @@ def word_buckets(words: pa.Array, buckets: int) -> np.ndarray:
     return ((mixed >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
 
 
+def _block_number(codes: bytes, words: bytes, place: int) -> int:
+    """A number for a block that changes with its words, their order, and its place among all blocks."""
+    digest = xxhash.xxh3_64(codes, seed=place)
+    digest.update(words)
+    return int.from_bytes(digest.digest(), signed=True)
+
+
+def require_rows(side: pa.Table) -> None:
+    """End the job if a block's documents or its answers are missing: its content changed when it was packed again."""
+    if not side.num_rows:
+        raise RuntimeError("documents came in another order when they were read again; write them to a table first")
+
+
 def pack_blocks(
     docs: DataFrame,
     cut: Callable[[pa.Array], tuple[pa.Array, np.ndarray]],
@@ -103,7 +122,7 @@ def pack_blocks(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        place = TaskContext.get().partitionId() << 32
         for batch in (part for whole in batches for part in text_slices(whole, BLOCK_BYTES)):
             texts = batch.column("text")
             words, first = cut(texts)
@@ -114,14 +133,14 @@ def pack_blocks(
                 counted = np.repeat(batch.column(weight).to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
                 entries["n"] = pa.array(np.bincount(codes[counted], minlength=len(coded.dictionary)))
             rest = {c: batch.column(c) for c in batch.schema.names if c != "text"}
-            row = [
-                pa.array([block], pa.int64()),
-                pa.array([to_bytes(**rest, words=pa.array(np.diff(first)))], pa.binary()),
-                pa.array([to_bytes(code=pa.array(codes.astype(np.int32)))], pa.binary()),
-                pa.array([to_bytes(**entries)], pa.binary()),
+            packed = [
+                to_bytes(**rest, words=pa.array(np.diff(first))),
+                to_bytes(code=pa.array(codes.astype(np.int32))),
+                to_bytes(**entries),
             ]
+            row = [pa.array([_block_number(*packed[1:], place)]), *(pa.array([x], pa.binary()) for x in packed)]
             yield pa.record_batch(row, names=["block", "docs", "codes", "words"])
-            block += 1
+            place += 1
             free_unused()
 
     return docs.mapInArrow(pack, BLOCK_SCHEMA).repartition(partitions, "block")
@@ -189,12 +208,14 @@ def join_back(
     """
 
     def join(block: pa.Table, answered: pa.Table) -> pa.Table:
+        require_rows(block)
         docs = from_bytes(block.column("docs")[0].as_buffer())
         codes = from_bytes(block.column("codes")[0].as_buffer()).column(0).to_numpy()
         words = from_bytes(block.column("words")[0].as_buffer()).column("word")
         first = np.concatenate([[0], np.cumsum(docs.column("words").to_numpy())])
         if not len(words):
             return assemble(docs, first, codes, None)
+        require_rows(answered)
         order = np.argsort(word_buckets(words, partitions), kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
@@ -205,6 +226,12 @@ def join_back(
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, schema)
 
 
+def bucket_count(docs: DataFrame) -> int:
+    """Buckets for the words of ``docs``: as many as its ``text`` needs, and no fewer than shuffle partitions."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(shuffle_partitions(docs), -(-size // BUCKET_BYTES))
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
