@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import dates
 from ..operators._scope import arrival_chunks, ledger_chunks, null_safe_join, ordered_running
-from ..schema import DELIVERED_SCHEMA, DELIVERY_COLUMNS, LEDGER_COLUMNS, MONEY, MONEY_SUM, ledger_order
-from ..sources.sinks import read_if_exists
+from ..schema import BALANCE_COLUMNS, DELIVERED_SCHEMA, DELIVERY_COLUMNS, LEDGER_COLUMNS, MONEY, MONEY_SUM, ledger_order
+from ..sources.sinks import read_if_exists, store_table
 
 DEFAULT_FILES_PER_TRIGGER = 64
 """Delivery files taken per micro-batch (one file per batch in a daily feed)."""
@@ -172,18 +172,20 @@ def running_balance(
     earliest posting day it brought: rows before that day keep their place, so
     their count and sum are the offset of the revised tail. Revised rows go to
     ``<table>/revisions/epoch=N``; the current balance of a position is its
-    newest revision.
+    newest revision. Only columns that can change a balance or its place are landed.
     """
     landed_dir = f"{table_dir}/landed"
     rev_dir = f"{table_dir}/revisions"
 
     def revise(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        _write_epoch(batch, landed_dir, epoch)
-        landed = _read_epochs(s, landed_dir, upto=epoch).drop("notes")
+        _write_epoch(batch.select(*BALANCE_COLUMNS), landed_dir, epoch)
+        landed = _read_epochs(s, landed_dir, upto=epoch).select("epoch", *BALANCE_COLUMNS)
+        # Tables of one row per account are stored before they are joined: Spark then knows
+        # their size and need not shuffle the rows for them.
         start = landed.where(F.col("epoch") == epoch).groupBy("user_id").agg(F.min("posted_date").alias("__from"))
         landed = landed.drop("epoch")
-        rows = landed.join(start, "user_id")
+        rows = landed.join(store_table(start, "revised_accounts"), "user_id")
         before = rows.where(F.col("posted_date") < F.col("__from")).groupBy("user_id").agg(
             F.count(F.lit(1)).alias("__n0"), F.sum("amount").alias("__s0")
         )
@@ -191,7 +193,7 @@ def running_balance(
         scanned = ordered_running(
             tail, by=["user_id"], chunks=ledger_chunks(), order=ledger_order(present=tail.columns), value=F.col("amount")
         )
-        revised = scanned.join(before, "user_id", "left").select(
+        revised = scanned.join(store_table(before, "kept_balances"), "user_id", "left").select(
             "user_id",
             (F.coalesce("__n0", F.lit(0)) + F.col("position")).cast("long").alias("position"),
             "txn_id",
@@ -205,7 +207,24 @@ def running_balance(
 
     stream = read_feed(spark, landing_dir, **kw)
     _run(stream.writeStream.foreachBatch(revise), checkpoint_dir)
-    return latest_changes(spark, rev_dir, ["user_id", "position"], ["txn_id", "posted_date", "amount", "running_balance"])
+    log = _read_epochs(spark, rev_dir)
+    if log is None:
+        raise ValueError(f"no committed output under {rev_dir}")
+    return newest_tails(log).select("user_id", "position", "txn_id", "posted_date", "amount", "running_balance")
+
+
+def newest_tails(log: DataFrame) -> DataFrame:
+    """The newest row of every account and position, where each epoch revises an account from one position to its end.
+
+    A row is out of date once a later epoch began at or before its position. One
+    small row per account and epoch tells, so the log itself is not grouped; these
+    rows are stored first, for Spark to know how few they are.
+    """
+    starts = log.groupBy("user_id", "epoch").agg(F.min("position").alias("__start"))
+    later = Window.partitionBy("user_id").orderBy("epoch").rowsBetween(1, Window.unboundedFollowing)
+    ends = starts.select("user_id", "epoch", F.min("__start").over(later).alias("__end"))
+    current = F.col("__end").isNull() | (F.col("position") < F.col("__end"))
+    return log.join(store_table(ends, "revision_ends"), ["user_id", "epoch"]).where(current).drop("__end")
 
 
 def merchant_alerts(

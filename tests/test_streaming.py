@@ -105,6 +105,15 @@ def test_running_balance_revised_after_late_line(spark, dirs):
     assert first[2] == "a0" and first[5] == Decimal("2490.00")
 
 
+def test_newest_balances_need_no_shuffle_of_the_log(spark):
+    """Made-up revisions: epoch 1 revises u1 from position 2, epoch 2 from position 3."""
+    log = [("u1", p, e, f"{p}-{e}") for e, first, last in ((0, 1, 3), (1, 2, 4), (2, 3, 5)) for p in range(first, last + 1)]
+    log += [("u2", 1, 1, "1-1")]
+    newest = feed.newest_tails(spark.createDataFrame(log, "user_id string, position long, epoch int, txn_id string"))
+    assert sorted((r.user_id, r.txn_id) for r in newest.collect()) == [("u1", "1-0"), ("u1", "2-1"), ("u1", "3-2"), ("u1", "4-2"), ("u1", "5-2"), ("u2", "1-1")]
+    assert "Exchange hashpartitioning" not in newest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merchant_alerts_use_history_up_to_each_line(spark, dirs):
     out = _two_runs(spark, dirs, feed.merchant_alerts, threshold=1.5).collect()
     # u1 at Shop after a6 (100 among five 10s): mean 28, sd 40.25 -> z 1.79
