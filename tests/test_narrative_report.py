@@ -103,6 +103,7 @@ def test_report_of_small_ledger(spark):
 def test_kpi_json_round_trip(spark, tables_dir, tmp_path):
     out = report.kpi_json_export(spark, tables_dir, out_dir=str(tmp_path / "j")).collect()
     assert len(out) == report.kpi_report_job(spark, tables_dir).count()
+    assert {f.suffix for f in (tmp_path / "j").glob("part-*")} == {".gz"}
     for r in out:
         rec = json.loads(r.kpi_json)
         assert (rec["user_id"], rec["section"]) == (r.user_id, r.section)
