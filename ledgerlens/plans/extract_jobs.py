@@ -24,10 +24,13 @@ ENRICHED_COLUMNS = LEDGER_COLUMNS + DELIVERY_COLUMNS + [
 
 
 def enrich_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the enriched ledger partitioned by posting month and return it."""
+    """Write the enriched ledger partitioned by posting month and return it.
+
+    Rows are brought together by month before they get the columns that need only the row.
+    """
     out = out_dir or job_dir(spark, "enriched_ledger")
-    enriched = features.enrich(read_ledger(spark, tables_dir))
-    clustered(enriched, ["month"]).write.partitionBy("month").parquet(out)
+    enriched = features.row_features(clustered(features.monthly_figures(read_ledger(spark, tables_dir)), ["month"]))
+    enriched.write.partitionBy("month").parquet(out)
     return spark.read.schema(enriched.schema).parquet(out).select(*ENRICHED_COLUMNS)
 
 

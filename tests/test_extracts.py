@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import sampling as S
+from ledgerlens.operators.features import enrich
 from ledgerlens.plans import extract_jobs as J
 from ledgerlens.plans import quality_jobs
 from ledgerlens.schema import LEDGER_COLUMNS
@@ -110,6 +111,11 @@ def test_enrich_and_export(spark, tables_dir, tmp_path):
     assert csv.count() == view.count() and "category_month_share" in csv.columns
 
 
+def test_columns_of_the_row_alone_are_not_shuffled(spark, tables_dir):
+    plan = enrich(read_ledger(spark, tables_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("AS weekday") < plan.index("Join")
+
+
 def test_enrich_matches_sql(spark, tables_dir_01, tmp_path):
     from ledgerlens.operators.features import ENRICH_LEDGER_SQL
 
