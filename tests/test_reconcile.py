@@ -6,7 +6,7 @@ import csv
 import datetime as dt
 from decimal import Decimal
 
-from ledgerlens.operators.reconcile import reconcile_lines
+from ledgerlens.operators.reconcile import _cells, reconcile_lines
 from ledgerlens.schema import LEDGER_COLUMNS
 from ledgerlens.sources.staging import read_numbered_exports, typed_lines, validate_lines
 from ledgerlens.sources.tables import ledger_from_records
@@ -50,3 +50,9 @@ def test_present_altered_and_missing_lines(spark, tmp_path):
 def test_an_empty_ledger_lacks_every_line(spark, tmp_path):
     line = ROW | {"line_id": 1, "source_file": "one", "txn_id": "a"}
     assert status_of(spark, tmp_path, [line], []) == {1: ("one", "a", "missing", None)}
+
+
+def test_cells_are_short(spark):
+    cells = _cells(ledger_from_records(spark, [ROW | {"txn_id": "a" * 36}])).collect()
+    assert len(cells) == len(LEDGER_COLUMNS) + 1
+    assert all(sum(len(v) for v in c if isinstance(v, (str, bytes, bytearray))) == 16 for c in cells)
