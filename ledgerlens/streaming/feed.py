@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import dates
-from ..operators._scope import arrival_chunks, ledger_chunks, null_safe_join, ordered_running
+from ..operators._scope import arrival_chunks, ledger_chunks, ordered_running
 from ..schema import BALANCE_COLUMNS, DELIVERED_SCHEMA, DELIVERY_COLUMNS, LEDGER_COLUMNS, MONEY, MONEY_SUM, ledger_order
 from ..sources.sinks import read_if_exists, store_table
 
@@ -235,11 +235,12 @@ def merchant_alerts(
     A debit's z-score uses every debit of the same account and merchant loaded at
     or before it, itself included. The history of a pair is kept as additive exact
     sums of the amounts in cents (count, sum, sum of squares) in a per-epoch
-    snapshot under ``<table>/stats``. Each micro-batch first collapses debits
-    loaded at the same instant (they are each other's history), takes running
-    sums over those instants with the chunked ordered scan (by load minute, so a
-    busy pair is spread over many tasks), adds the previous snapshot, writes its
-    alerts to ``<table>/alerts`` and the next snapshot. All amounts equal exactly
+    snapshot under ``<table>/stats``. Each micro-batch puts the previous snapshot
+    before its debits, as one entry per pair without a loading time, and takes
+    running sums in load order with the chunked ordered scan (by load minute, so a
+    busy pair is spread over many tasks). Debits loaded at the same instant are each
+    other's history. Alerts go to ``<table>/alerts``, then the next snapshot is
+    written. All amounts equal exactly
     when n * sum of squares = sum squared, which leaves the score undefined. A
     replayed epoch recomputes from the snapshot before it, so alerts are written
     once. Lines must arrive in load order, as delivery batches do.
@@ -251,37 +252,28 @@ def merchant_alerts(
 
     def score(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        debits = batch.where(F.col("amount") < 0).select(
-            *keys, "txn_id", "loaded_at", (-F.col("amount") * 100).cast("long").alias("cents")
-        )
-        prev = _latest_snapshot(s, stats_dir, before=epoch)
-        if prev is None:
-            prev = s.createDataFrame([], "user_id string, merchant_name string, n long, s1 decimal(38,0), s2 decimal(38,0)")
+        cents = (-F.col("amount") * 100).cast("long")
         x = F.col("cents").cast(big)
-        instants = debits.groupBy(*keys, "loaded_at").agg(
-            F.count(F.lit(1)).alias("__in"), F.sum(x).cast(big).alias("__is1"), F.sum(x * x).cast(big).alias("__is2")
-        )
+        debits = batch.where(F.col("amount") < 0).select(*keys, "txn_id", "loaded_at", cents.alias("cents"))
+        debits = debits.select("*", F.lit(1).cast("long").alias("n"), x.alias("s1"), (x * x).cast(big).alias("s2"))
+        prev = _latest_snapshot(s, stats_dir, before=epoch)
+        history = debits if prev is None else debits.unionByName(prev, allowMissingColumns=True)
         running = ordered_running(
-            instants,
+            history,
             by=keys,
             chunks=arrival_chunks(),
             order=[F.col("loaded_at").asc_nulls_first()],
-            totals={"bn": F.col("__in"), "bs1": F.col("__is1"), "bs2": F.col("__is2")},
-        ).select(*keys, "loaded_at", "bn", "bs1", "bs2")
-        j = null_safe_join(null_safe_join(debits, running, [*keys, "loaded_at"]), prev, keys, "left")
-        n = F.coalesce("n", F.lit(0)) + F.col("bn")
-        s1 = (F.coalesce("s1", F.lit(0).cast(big)) + F.col("bs1")).cast(big)
-        s2 = (F.coalesce("s2", F.lit(0).cast(big)) + F.col("bs2")).cast(big)
+            totals={"n": F.col("n"), "s1": F.col("s1"), "s2": F.col("s2")},
+            peers=True,
+        ).where("cents is not null")
+        n, s1, s2 = F.col("n"), F.col("s1").cast(big), F.col("s2").cast(big)
         # z = (n*x - S1) / (n * sd), sd^2 = (n*S2 - S1^2) / (n*(n-1)); numerators exact.
         spread = (n.cast(big) * s2 - s1 * s1).cast(big)
         sd = F.sqrt(spread.cast("double") / (n.cast("double") * (n - 1).cast("double")))
         z = F.when((n >= 2) & (spread != 0), (n.cast(big) * x - s1).cast("double") / (n.cast("double") * sd))
-        hits = j.select(*keys, "txn_id", "loaded_at", "cents", z.alias("z_score")).where(F.abs("z_score") >= threshold)
+        hits = running.select(*keys, "txn_id", "loaded_at", "cents", z.alias("z_score")).where(F.abs("z_score") >= threshold)
         _write_epoch(hits, alerts_dir, epoch)
-        add = instants.groupBy(*keys).agg(
-            F.sum("__in").alias("n"), F.sum("__is1").cast(big).alias("s1"), F.sum("__is2").cast(big).alias("s2")
-        )
-        nxt = prev.unionByName(add).groupBy(*keys).agg(
+        nxt = history.groupBy(*keys).agg(
             F.sum("n").alias("n"), F.sum("s1").cast(big).alias("s1"), F.sum("s2").cast(big).alias("s2")
         )
         _write_epoch(nxt, stats_dir, epoch)

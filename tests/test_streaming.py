@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerlens.operators._scope import arrival_chunks, ordered_running
 from ledgerlens.operators.balances import running_balance
 from ledgerlens.schema import DELIVERED_SCHEMA, LEDGER_COLUMNS
 from ledgerlens.streaming import feed
@@ -114,6 +115,14 @@ def test_newest_balances_need_no_shuffle_of_the_log(spark):
     assert "Exchange hashpartitioning" not in newest._jdf.queryExecution().executedPlan().toString()
 
 
+def test_running_sums_include_rows_that_tie(spark):
+    rows = [("a", dt.datetime(2024, 1, 1, 0, m), v) for m, v in ((0, 1), (1, 2), (1, 4), (2, 8))]
+    df = spark.createDataFrame(rows, "user_id string, loaded_at timestamp_ntz, v long")
+    for busy in (0, 10):
+        out = ordered_running(df, by=["user_id"], chunks=arrival_chunks(), order=[df.loaded_at.asc()], value=df.v, busy_rows=busy, peers=True)
+        assert sorted((r.v, r.running_total) for r in out.collect()) == [(1, 1), (2, 7), (4, 7), (8, 15)]
+
+
 def test_merchant_alerts_use_history_up_to_each_line(spark, dirs):
     out = _two_runs(spark, dirs, feed.merchant_alerts, threshold=1.5).collect()
     # u1 at Shop after a6 (100 among five 10s): mean 28, sd 40.25 -> z 1.79
