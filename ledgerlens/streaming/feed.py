@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ..functions import dates
 from ..operators._scope import arrival_chunks, ledger_chunks, ordered_running
 from ..schema import BALANCE_COLUMNS, DELIVERED_SCHEMA, DELIVERY_COLUMNS, LEDGER_COLUMNS, MONEY, MONEY_SUM, ledger_order
-from ..sources.sinks import read_if_exists, store_table
+from ..sources.sinks import read_if_exists, store_table, unsorted_writes
 
 DEFAULT_FILES_PER_TRIGGER = 64
 """Delivery files taken per micro-batch (one file per batch in a daily feed)."""
@@ -50,10 +50,13 @@ def load_ledger(spark: SparkSession, landing_dir: str, table_dir: str, checkpoin
 
     The file sink commits each micro-batch atomically in its log; on restart the
     checkpoint replays the one uncommitted batch, and readers of the table see
-    only committed files. The table is partitioned by posting month.
+    only committed files. The table is partitioned by posting month; large
+    deliveries are not sorted for that, so they need not fit in memory.
     """
     stream = read_feed(spark, landing_dir, **kw).withColumn("month", dates.month_start("posted_date"))
-    _run(stream.writeStream.format("parquet").option("path", table_dir).partitionBy("month").outputMode("append"), checkpoint_dir)
+    writer = stream.writeStream.format("parquet").option("path", table_dir).partitionBy("month").outputMode("append")
+    with unsorted_writes(spark):
+        _run(writer, checkpoint_dir)
     return spark.read.parquet(table_dir).select(*LEDGER_COLUMNS, *DELIVERY_COLUMNS)
 
 

@@ -83,6 +83,19 @@ def test_load_resumes_without_loss_or_repeats(spark, dirs):
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
 
 
+def test_load_does_not_sort_lines_by_month(spark, dirs, monkeypatch):
+    """A partitioned write planned while the stream runs has no sort, and one planned afterwards has."""
+    spark.sql("CREATE TABLE lines_by_month (txn_id STRING, month INT) USING parquet PARTITIONED BY (month)")
+    plan = lambda: spark.sql("EXPLAIN INSERT INTO lines_by_month SELECT string(id), int(id % 3) FROM range(9)").first()[0]
+    plans, run = [], feed._run
+    monkeypatch.setattr(feed, "_run", lambda *args: (plans.append(plan()), run(*args)))
+    _deliver(spark, dirs["landing"], 20240105, 0)
+    assert feed.load_ledger(spark, dirs["landing"], dirs["table"], dirs["ckpt"]).count() == 5
+    assert "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    assert "Sort" in plan()
+    spark.sql("DROP TABLE lines_by_month")
+
+
 def test_daily_spend_counts_late_lines(spark, dirs):
     out = {(r.user_id, r.posted_date.day): (r.spend, r.debits) for r in _two_runs(spark, dirs, feed.daily_spend).collect()}
     assert out[("u1", 1)] == (Decimal("20.00"), 2)
