@@ -14,12 +14,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.word_table import text_parts
 from ledgerlens.llm.words import encode_texts, load_tokenizer
 
 #: Ids that one search looks at.
 BLOCK_IDS = 1 << 20
 
 
+def flat_ids(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """The ids of every ``text`` as the bytes that a flat file holds, without the end id.
+
+    Texts are encoded in parts of bounded size: an executor's tasks share its memory.
+    """
+    tokenizer = load_tokenizer(tokenizer_path)
+    tokenizer.encode_special_tokens = True
+    for part in text_parts(batches):
+        ids, edges = encode_texts(tokenizer, part.column("text"), ())
+        if len(ids) and (ids.max() > 0xFFFF or (ids == end_id).any()):
+            raise ValueError(f"a token id is over 65535, or equals the end-of-document id {end_id}")
+        edges = pa.py_buffer((edges * 2).astype(np.int32))
+        rows = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, edges, pa.py_buffer(ids.astype("<u2"))])
+        yield pa.record_batch([rows], names=["value"])
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """Write the ids of every ``text`` of ``docs`` to flat files in the new folder ``path``.
 
@@ -30,15 +47,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        tokenizer.encode_special_tokens = True
-        for batch in batches:
-            ids, edges = encode_texts(tokenizer, batch.column(0), ())
-            if len(ids) and (ids.max() > 0xFFFF or (ids == end_id).any()):
-                raise ValueError(f"a token id is over 65535, or equals the end-of-document id {end_id}")
-            edges = pa.py_buffer((edges * 2).astype(np.int32))
-            rows = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, edges, pa.py_buffer(ids.astype("<u2"))])
-            yield pa.record_batch([rows], names=["value"])
+        return flat_ids(batches, tokenizer_path, end_id)
 
     # The text writer ends each row with its line separator, byte for byte: here that is the end id.
     end = int(end_id).to_bytes(2, "little").decode("latin-1")
