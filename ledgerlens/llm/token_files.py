@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.word_table import text_parts
-from ledgerlens.llm.words import encode_texts, load_tokenizer
+from ledgerlens.llm.words import TextEncoder, load_tokenizer
 
 #: Ids that one search looks at.
 BLOCK_IDS = 1 << 20
@@ -28,8 +28,9 @@ def flat_ids(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int
     """
     tokenizer = load_tokenizer(tokenizer_path)
     tokenizer.encode_special_tokens = True
+    encoder = TextEncoder(tokenizer)
     for part in text_parts(batches):
-        ids, edges = encode_texts(tokenizer, part.column("text"), ())
+        ids, edges = encoder.encode(part.column("text"))
         if len(ids) and (ids.max() > 0xFFFF or (ids == end_id).any()):
             raise ValueError(f"a token id is over 65535, or equals the end-of-document id {end_id}")
         edges = pa.py_buffer((edges * 2).astype(np.int32))

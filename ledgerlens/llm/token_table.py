@@ -11,8 +11,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.word_table import shuffle_partitions
-from ledgerlens.llm.words import encode_texts, load_tokenizer, special_strings
+from ledgerlens.llm.word_table import BLOCK_BYTES, shuffle_partitions, text_slices
+from ledgerlens.llm.words import TextEncoder, load_tokenizer, special_strings
 
 
 def write_token_table(
@@ -42,10 +42,10 @@ def write_token_table(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
-        special = special_strings(tokenizer)
+        encoder = TextEncoder(tokenizer, special_strings(tokenizer))
         part, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ids, edges = encode_texts(tokenizer, batch.column("text"), special)
+        for batch in (part for whole in batches for part in text_slices(whole, BLOCK_BYTES)):
+            ids, edges = encoder.encode(batch.column("text"))
             ids = np.insert(ids.astype(np.int32), edges[1:], end_id)
             edges = edges + np.arange(len(edges))
             columns = {

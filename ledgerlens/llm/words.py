@@ -15,9 +15,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words handed to the tokenizer in one call: bounds the memory its results take.
 WORDS_A_CALL = 8192
+#: Words whose ids an encoder remembers, give or take those of one part.
+KNOWN_WORDS = 1 << 19
 
 _SPACE = b" \t\n\r\x0b\x0c"
 
@@ -185,9 +188,31 @@ def join_ids(codes: np.ndarray, first: np.ndarray, word_ids: pa.Array) -> tuple[
     return word_ids.take(pa.array(codes)).flatten().to_numpy(zero_copy_only=False), ends[first]
 
 
-def encode_texts(tokenizer, texts: pa.Array, special: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of whole texts; each distinct word of the batch is encoded once."""
-    words, first = cut_words(texts, special)
-    coded = words.dictionary_encode()
-    word_ids = encode_distinct(tokenizer, coded.dictionary)
-    return join_ids(coded.indices.to_numpy(), first, word_ids)
+class TextEncoder:
+    """Token ids of whole texts, each distinct word encoded once for as long as it is remembered.
+
+    Hand it texts in parts of bounded size: its memory grows with a part's text.
+    """
+
+    def __init__(self, tokenizer, special: tuple[str, ...] = ()) -> None:
+        self._tokenizer, self._special = tokenizer, special
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.large_binary())
+        self._ids = encode_distinct(self._tokenizer, self._words)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids end to end, and n + 1 text offsets."""
+        words, first = cut_words(texts, self._special)
+        coded = words.dictionary_encode()
+        if len(self._words) > KNOWN_WORDS:
+            self._forget()
+        known = pc.index_in(coded.dictionary, value_set=self._words)
+        unknown = known.is_null()
+        new = coded.dictionary.filter(unknown)
+        place = known.fill_null(0).to_numpy().copy()
+        place[unknown.to_numpy(zero_copy_only=False)] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, encode_distinct(self._tokenizer, new)])
+        return join_ids(place[coded.indices.to_numpy()], first, self._ids)
