@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.context_tree import DEPTH, END, SIGN, Limbs, limb, limb_runs, text_grams, trunk
-from ledgerlens.llm.tables import stored
 from ledgerlens.llm.word_table import (
     ANSWER_SCHEMA,
     ASKED_SCHEMA,
@@ -23,6 +22,7 @@ from ledgerlens.llm.word_table import (
     gathered,
     pack_blocks,
     require_rows,
+    to_bytes,
     word_buckets,
 )
 from ledgerlens.llm.words import lower_words
@@ -34,6 +34,8 @@ _LN2, _LN10 = np.log(2), np.log(10)
 _UNSEEN = 2**-12
 _SIGNS = 1 << 8 * SIGN
 _SIGN_PLACE = np.uint64(8 * (DEPTH + 1))
+#: Number of the row of word totals, after 65,536 nodes and as many signs.
+_WORDS = 2 * _SIGNS
 
 
 def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,65 +102,85 @@ def _ask(blocks: DataFrame, partitions: int) -> DataFrame:
                 yield from questions(block.as_py(), *packed)
                 free_unused()
 
-    return stored(blocks.mapInArrow(deal, ASKED_SCHEMA), "asked")
+    return blocks.mapInArrow(deal, ASKED_SCHEMA).repartition(partitions, "bucket")
 
 
-def _count_words(asked: DataFrame) -> tuple[int, int, DataFrame]:
-    """Learned words, distinct ones among them, and each block's answers: the learned count of its words."""
+def _counted_words(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Learned counts of a bucket's distinct words, each entry's word, and where each block's entries begin."""
+    entries, edges = gathered(rows)
+    coded = entries["word"].combine_chunks().dictionary_encode()
+    at = coded.indices.to_numpy()
+    return np.bincount(at, entries["n"].to_numpy(), len(coded.dictionary)), at, edges
 
-    def counted(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        entries, edges = gathered(rows)
-        coded = entries["word"].combine_chunks().dictionary_encode()
-        return np.bincount(coded.indices.to_numpy(), entries["n"].to_numpy(), len(coded.dictionary)), coded.indices.to_numpy(), edges
+
+def _counted_grams(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A bucket's distinct grams, their learned counts, each entry's gram, and where each block's entries begin."""
+    entries, edges = gathered(rows)
+    grams, at = np.unique(entries["gram"].to_numpy(), return_inverse=True)
+    return grams, np.bincount(at, entries["n"].to_numpy(), len(grams)), at, edges
+
+
+def _sum_up(asked: DataFrame, partitions: int) -> DataFrame:
+    """What all buckets need to know, in one row: ``tokens`` and ``distinct``, the learned words, and ``top``.
+
+    ``top`` holds the sums of the tree's nodes of depth 1, then the learned texts of each sign: 131,072 at most.
+    """
 
     def total(rows: pa.Table) -> pa.Table:
-        n = counted(rows)[0]
-        return pa.table({"tokens": pa.array([int(n.sum())]), "distinct": pa.array([int((n > 0).sum())])})
-
-    def answer(rows: pa.Table) -> pa.Table:
-        n, at, edges = counted(rows)
-        return answer_rows(rows, pa.array(n[at]), edges)
-
-    groups = asked.groupBy("bucket")
-    sums = groups.applyInArrow(total, "tokens long, distinct long").agg(F.sum("tokens"), F.sum("distinct")).first()
-    return *(n or 0 for n in sums), groups.applyInArrow(answer, ANSWER_SCHEMA)
-
-
-def _weigh_grams(asked: DataFrame) -> tuple[np.ndarray, DataFrame]:
-    """Learned texts of each sign, and each block's answers: the log probability of its grams."""
-
-    def weigh(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        entries, edges = gathered(rows)
-        grams, at = np.unique(entries["gram"].to_numpy(), return_inverse=True)
-        return grams, np.bincount(at, entries["n"].to_numpy(), len(grams)), at, edges
-
-    def root(rows: pa.Table) -> pa.Table:
-        grams, counts, _, _ = weigh(rows)
-        ends = (grams & np.uint64(0xFF) == END[0]) & (counts > 0)
-        # Every text has one end, so ends count texts; their rows follow the 65,536 nodes.
-        none = np.zeros(np.count_nonzero(ends))
-        texts = ((grams[ends] >> _SIGN_PLACE).astype(np.int64) + (1 << 16), counts[ends], none, none)
-        roots = (Limbs(grams[run], counts[run]).roots() for run in limb_runs(grams))
-        columns = [np.concatenate(c) for c in zip(*roots, texts, strict=True)]
-        return pa.table([pa.array(c) for c in columns], names=["node", "zeros", "ones", "below"])
-
-    groups = asked.groupBy("bucket")
-    roots = groups.applyInArrow(root, "node long, zeros double, ones double, below double")
-    roots = roots.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below")))  # 131,072 rows at most
-    roots = np.array([tuple(r) for r in roots.collect()]).reshape(-1, 4)
-    signs = roots[:, 0] >= 1 << 16
-    texts = np.bincount(roots[signs, 0].astype(np.int64) - (1 << 16), roots[signs, 1], _SIGNS)
-    nodes, *sums = roots[~signs].T
-    top = trunk(nodes.astype(np.int64), *sums)
-
-    def answer(rows: pa.Table) -> pa.Table:
-        grams, counts, at, edges = weigh(rows)
+        if rows["bucket"][0].as_py() < partitions:
+            n = _counted_words(rows)[0]
+            columns = [np.array([x]) for x in (_WORDS, n.sum(), np.count_nonzero(n), 0)]
+        else:
+            grams, counts, _, _ = _counted_grams(rows)
+            ends = (grams & np.uint64(0xFF) == END[0]) & (counts > 0)
+            none = np.zeros(np.count_nonzero(ends))
+            texts = ((grams[ends] >> _SIGN_PLACE).astype(np.int64) + _SIGNS, counts[ends], none, none)
+            roots = (Limbs(grams[run], counts[run]).roots() for run in limb_runs(grams))
+            columns = [np.concatenate(c) for c in zip(*roots, texts, strict=True)]
+        node, *sums = columns
+        columns = [pa.array(node), *(pa.array(x.astype(np.float64)) for x in sums)]
+        return pa.table(columns, names=["node", "zeros", "ones", "below"])
+
+    def pack(rows: pa.Table) -> pa.Table:
+        words = pc.equal(rows["node"], _WORDS)
+        tokens, distinct = (pc.sum(rows.filter(words)[c]).cast(pa.int64()) for c in ("zeros", "ones"))
+        rest = rows.filter(pc.invert(words))
+        top = pa.scalar(to_bytes(**{c: rest[c].combine_chunks() for c in rest.column_names}), pa.binary())
+        return pa.table([pa.array([x.as_py()], x.type) for x in (tokens, distinct, top)], names=["tokens", "distinct", "top"])
+
+    sums = asked.groupBy("bucket").applyInArrow(total, "node long, zeros double, ones double, below double")
+    sums = sums.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below")))
+    return sums.groupBy().applyInArrow(pack, "tokens long, distinct long, top binary")
+
+
+def _answer(asked: DataFrame, sums: DataFrame, partitions: int) -> DataFrame:
+    """Each block's answers: the learned count of its words, and the log probability of its grams.
+
+    A text has one end, whose gram also bears the cost of the text's sign.
+    """
+
+    def answer(rows: pa.Table, sums: pa.Table) -> pa.Table:
+        if not rows.num_rows:
+            return answer_rows(rows, pa.array([], pa.float64()), np.zeros(1, np.int64))
+        if rows["bucket"][0].as_py() < partitions:
+            n, at, edges = _counted_words(rows)
+            return answer_rows(rows, pa.array(n[at]), edges)
+        node, *sums = (c.to_numpy() for c in from_bytes(sums["top"][0].as_buffer()).columns)
+        signs = node >= _SIGNS
+        texts = np.bincount(node[signs] - _SIGNS, sums[0][signs], _SIGNS)
+        sign_cost = np.log((texts + _UNSEEN) / (texts.sum() + _UNSEEN * _SIGNS))
+        top = trunk(node[~signs], *(x[~signs] for x in sums))
+        grams, counts, at, edges = _counted_grams(rows)
         value = np.empty(len(grams))
         for run in limb_runs(grams):
             value[run] = Limbs(grams[run], counts[run]).log_probability(top)
+        ends = grams & np.uint64(0xFF) == END[0]
+        value[ends] += sign_cost[grams[ends] >> _SIGN_PLACE]
         return answer_rows(rows, pa.array(value[at]), edges)
 
-    return texts, groups.applyInArrow(answer, ANSWER_SCHEMA)
+    gram_buckets = F.sequence(F.lit(partitions).cast("long"), F.lit(2 * partitions - 1).cast("long"))
+    sums = sums.select(F.explode(gram_buckets).alias("bucket"), "top")
+    return asked.groupBy("bucket").cogroup(sums.groupBy("bucket")).applyInArrow(answer, ANSWER_SCHEMA)
 
 
 def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
@@ -180,9 +202,7 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     marked = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     blocks = pack_blocks(marked, lambda texts: lower_words(texts, END), partitions, weight="learn")
     asked = _ask(blocks, partitions)
-    tokens, distinct, counts = _count_words(asked.where(F.col("bucket") < partitions))
-    texts, weights = _weigh_grams(asked.where(F.col("bucket") >= partitions))
-    sign_cost = np.log((texts + _UNSEEN) / (texts.sum() + _UNSEEN * _SIGNS))
+    sums = _sum_up(asked, partitions)
 
     def join(block: pa.Table, answered: pa.Table) -> pa.Table:
         free_unused()
@@ -196,11 +216,13 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
         answers = [from_bytes(x.as_buffer()).column("value").to_numpy() for x in answered.sort_by("bucket")["answer"]]
         value[np.argsort(home, kind="stable")] = np.concatenate(answers)
         count, weight = value[: len(words)], value[len(words) :]
-        base = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
+        base = np.log10(count + 0.5)
         scores, sizes = [], []
         for _, grams, start in _gram_parts(first, codes, words.column("word")):
-            sign = (grams[start[:-1]] >> _SIGN_PLACE).astype(np.int64)
-            scores.append(np.add.reduceat(weight[np.searchsorted(known, grams)], start[:-1]) + sign_cost[sign])
+            order = np.argsort(grams)  # neighbours are found near each other, which takes half the time
+            found = np.empty(len(grams))
+            found[order] = weight[np.searchsorted(known, grams[order])]
+            scores.append(np.add.reduceat(found, start[:-1]))
             sizes.append(np.diff(start))
         score, size = np.concatenate(scores), np.concatenate(sizes)
         return pa.table(
@@ -208,14 +230,23 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
                 "doc_id": docs.column("doc_id"),
                 "n_tokens": pa.array(np.diff(first)),
                 "n_known": pa.array(np.add.reduceat((count > 0).astype(np.int64)[codes], first[:-1])),
-                "train_tokens": pa.array(np.full(len(docs), tokens)),
                 "base_score": pa.array(np.add.reduceat(base[codes], first[:-1])),
                 "score": pa.array(score / _LN10),
                 "bits_per_byte": pa.array(-score / _LN2 / size),
             }
         )
 
-    answers = counts.unionAll(weights)
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long"
     schema = f"{schema}, base_score double, score double, bits_per_byte double"
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, schema)
+    answers = _answer(asked, sums, partitions)
+    scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, schema)
+    smoothed = F.log10(F.col("tokens") + 0.5 * (F.col("distinct") + 1))
+    return scores.crossJoin(F.broadcast(sums.select("tokens", "distinct"))).select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        F.col("tokens").alias("train_tokens"),
+        (F.col("base_score") - F.col("n_tokens") * smoothed).alias("base_score"),
+        "score",
+        "bits_per_byte",
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from ledgerlens.llm import language_model
 from ledgerlens.llm.context_tree import text_grams
 from ledgerlens.llm.language_model import text_scores
 from ledgerlens.llm.words import lower_words
+from ledgerlens.session import shared_dir
 
 TEXTS = ["the cat sat", "the  Cat\nran", "a dog sat", "", "the cow", None, "a cat sat", "zz é q"]
 LEARNED = 5
@@ -81,6 +83,25 @@ def test_scores_equal_plain_context_tree_weighting(spark):
     assert [found[i] for i in range(len(TEXTS))] == pytest.approx(expected, rel=1e-6)
 
 
+def test_blocks_and_their_questions_are_made_and_kept_once(spark):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").repartition(3)
+    folder = Path(shared_dir(spark), "ledgerlens")
+    before = set(folder.glob("*"))
+    scores = text_scores(docs, F.col("doc_id") < LEARNED)
+    assert len(scores.collect()) == len(TEXTS)
+    ran = scores._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert [ran.count(f"MapInArrow {step}(") for step in ("pack", "deal")] == [1, 1]
+    assert set(folder.glob("*")) == before
+
+
+def test_tables_without_rows_and_models_without_texts(spark):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    assert text_scores(docs.limit(0), F.lit(True)).collect() == []
+    rows = {r.doc_id: r for r in text_scores(docs, F.lit(None).cast("boolean")).collect()}
+    assert {(r.train_tokens, r.n_known) for r in rows.values()} == {(0, 0)}
+    assert rows[3].score == pytest.approx(-math.log10(2**8 * 2**16)) and rows[3].base_score == pytest.approx(0)
+
+
 def test_grams_of_a_block_are_counted_whole(monkeypatch):
     words, first = lower_words(pa.array(["b a b", "", "a b a b a b", None, "é" * 50]), b"\n")
     coded, learn = words.dictionary_encode(), np.array([True, True, False, False, True])
